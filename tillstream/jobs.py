@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import logs
+from tillstream.plans import facts, logs
 from tillstream.sources.tables import Tables
 
 
@@ -91,3 +91,74 @@ def log_quality_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     recs = logs.records(t.app_log)
     return logs.log_quality_hourly(t.app_log, recs, logs.log_dirty_records(t.app_log, recs))
+
+
+# Change-stream facts -----------------------------------------------------
+
+def _changelog(t: Tables) -> DataFrame:
+    return facts.order_changelog(t.db_changes, t.base_dic)
+
+
+def cart_add_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return facts.cart_add_detail(t.db_changes, t.base_dic)
+
+
+def coupon_get_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.coupon_get_detail(Tables(spark, source_dir).db_changes)
+
+
+def coupon_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.coupon_order_detail(Tables(spark, source_dir).db_changes)
+
+
+def coupon_pay_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.coupon_pay_detail(Tables(spark, source_dir).db_changes)
+
+
+def favor_add_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.favor_add_detail(Tables(spark, source_dir).db_changes)
+
+
+def comment_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return facts.comment_detail(t.db_changes, t.base_dic)
+
+
+def user_register_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.user_register_detail(Tables(spark, source_dir).db_changes)
+
+
+def order_pre_process(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.order_pre_process(_changelog(Tables(spark, source_dir)))
+
+
+def order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.order_detail(_changelog(Tables(spark, source_dir)))
+
+
+def order_cancel_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.order_cancel_detail(_changelog(Tables(spark, source_dir)))
+
+
+def order_detail_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.order_detail_latest(_changelog(Tables(spark, source_dir)))
+
+
+def payment_success_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return facts.payment_success_detail(t.db_changes, _changelog(t), t.base_dic)
+
+
+def order_refund_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return facts.order_refund_detail(t.db_changes, t.base_dic)
+
+
+def refund_payment_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return facts.refund_payment_success(t.db_changes, t.base_dic)
+
+
+def user_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.user_first_order(facts.order_detail(_changelog(Tables(spark, source_dir))))
