@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import facts, logs
+from tillstream.plans import dims, facts, logs
 from tillstream.sources.tables import Tables
 
 
@@ -162,3 +162,39 @@ def refund_payment_success(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.user_first_order(facts.order_detail(_changelog(Tables(spark, source_dir))))
+
+
+# Dimensions and change bookkeeping ----------------------------------------
+
+def _dims(t: Tables) -> DataFrame:
+    return dims.dimension_sink(dims.change_topic(t.db_changes, t.catalog_changes), t.config_changes)
+
+
+def routing_config_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dims.routing_config_current(Tables(spark, source_dir).config_changes)
+
+
+def dimension_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dims(Tables(spark, source_dir))
+
+
+def sku_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dims.sku_dimension_wide(_dims(Tables(spark, source_dir)))
+
+
+def source_table_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dims.source_table_snapshot(Tables(spark, source_dir).db_changes)
+
+
+def change_stream_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return dims.change_stream_validation(dims.change_topic(t.db_changes, t.catalog_changes))
+
+
+def change_volume_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return dims.change_volume_hourly(dims.change_topic(t.db_changes, t.catalog_changes))
+
+
+def sku_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dims.sku_price_history(Tables(spark, source_dir).catalog_changes)

@@ -24,7 +24,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[s
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [k if isinstance(k, str) else None for k in keys]
     rest = [c for c in df.columns if c not in order and c not in key_names]
-    picked = df.groupBy(*key_cols).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    picked = df.groupBy(*key_cols).agg(F.min_by(F.struct(*order, *rest), F.struct(*order)).alias("_first"))
     out_keys = [c for c in picked.columns if c != "_first"]
     return picked.select(*out_keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest])
 
@@ -32,7 +32,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[s
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` tuple per key (ties: later fields decide)."""
     rest = [c for c in df.columns if c not in version and c not in keys]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*version, *rest)).alias("_last"))
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*version, *rest), F.struct(*version)).alias("_last"))
     return picked.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in version + rest])
 
 
