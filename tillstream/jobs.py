@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import dims, facts, logs
+from tillstream.plans import dims, facts, logs, summaries
 from tillstream.sources.tables import Tables
 
 
@@ -198,3 +198,54 @@ def change_volume_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sku_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.sku_price_history(Tables(spark, source_dir).catalog_changes)
+
+
+# Window summaries ----------------------------------------------------------
+
+def search_keyword_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.search_keyword_window(keyword_tokens(spark, source_dir))
+
+
+def traffic_channel_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    pages = _pages(Tables(spark, source_dir))
+    return summaries.traffic_channel_window(pages, logs.unique_visitor_detail(pages), logs.user_jump_detail(pages))
+
+
+def home_detail_uv_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.home_detail_uv_window(_pages(Tables(spark, source_dir)))
+
+
+def user_login_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.user_login_window(user_login_detail(spark, source_dir))
+
+
+def user_register_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.user_register_window(user_register_detail(spark, source_dir))
+
+
+def cart_add_uu_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.cart_add_uu_window(cart_add_detail(spark, source_dir))
+
+
+def order_user_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.order_user_window(order_detail(spark, source_dir))
+
+
+def payment_user_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.payment_user_window(payment_success_detail(spark, source_dir))
+
+
+def sku_order_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return summaries.sku_order_window(facts.order_detail(_changelog(t)), dims.sku_dimension_wide(_dims(t)))
+
+
+def province_order_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return summaries.province_order_window(t.db_changes, dims.province_names(_dims(t)))
+
+
+def trademark_category_refund_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return summaries.trademark_category_refund_window(facts.order_refund_detail(t.db_changes, t.base_dic),
+                                                      dims.sku_dimension_wide(_dims(t)))

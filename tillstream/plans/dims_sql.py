@@ -2,7 +2,7 @@
 
 _TOPIC = """
 topic AS (SELECT * FROM db_changes UNION ALL SELECT * FROM catalog_changes),
-chg AS (
+topic_chg AS (
   SELECT database, "table", type, ts, xid, commit, data, old, kafka_partition, min(kafka_offset) AS kafka_offset
   FROM topic GROUP BY database, "table", type, ts, xid, commit, data, old, kafka_partition
 )"""
@@ -30,7 +30,7 @@ routed AS (
     map_from_entries(list_filter(map_entries(c.data),
       lambda e: list_contains(list_transform(string_split(v.sink_columns, ','), lambda x: trim(x)), e.key))) AS data,
     c.ts, c.kafka_partition, c.kafka_offset
-  FROM chg c JOIN versions v ON c."table" = v.source_table AND c.ts * 1000 >= v.ts_ms
+  FROM topic_chg c JOIN versions v ON c."table" = v.source_table AND c.ts * 1000 >= v.ts_ms
     AND (v.valid_to IS NULL OR c.ts * 1000 < v.valid_to)
   WHERE v.op <> 'd' AND v.sink_columns IS NOT NULL
     AND c.type IN ('insert', 'update', 'delete', 'bootstrap-insert')
