@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import dims, facts, logs, summaries
+from tillstream.plans import dims, facts, logs, reports, summaries
 from tillstream.sources.tables import Tables
 
 
@@ -249,3 +249,111 @@ def trademark_category_refund_window(spark: SparkSession, source_dir: str) -> Da
     t = Tables(spark, source_dir)
     return summaries.trademark_category_refund_window(facts.order_refund_detail(t.db_changes, t.base_dic),
                                                       dims.sku_dimension_wide(_dims(t)))
+
+
+# Reports -------------------------------------------------------------------
+
+def daily_traffic_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    pages = _pages(Tables(spark, source_dir))
+    return reports.daily_traffic_by_channel(pages, logs.user_jump_detail(pages))
+
+
+def conversion_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    cl = _changelog(t)
+    return reports.conversion_funnel_daily(_pages(t), facts.cart_add_detail(t.db_changes, t.base_dic),
+                                           facts.order_detail(cl),
+                                           facts.payment_success_detail(t.db_changes, cl, t.base_dic))
+
+
+def province_gmv_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.province_gmv_daily(t.db_changes, dims.province_names(_dims(t)))
+
+
+def sku_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.sku_sales_daily(facts.order_detail(_changelog(t)), dims.sku_dimension_wide(_dims(t)))
+
+
+def trademark_refund_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.trademark_refund_rate(facts.order_detail(_changelog(t)),
+                                         facts.order_refund_detail(t.db_changes, t.base_dic),
+                                         dims.sku_dimension_wide(_dims(t)))
+
+
+def coupon_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    db = Tables(spark, source_dir).db_changes
+    return reports.coupon_funnel(facts.coupon_get_detail(db), facts.coupon_order_detail(db),
+                                 facts.coupon_pay_detail(db))
+
+
+def register_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.register_retention(facts.user_register_detail(t.db_changes), _pages(t))
+
+
+def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.page_transition_counts(_pages(Tables(spark, source_dir)))
+
+
+def page_dwell_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.page_dwell_daily(_pages(Tables(spark, source_dir)))
+
+
+def top_search_keywords_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_search_keywords_daily(keyword_tokens(spark, source_dir))
+
+
+def order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_lifecycle(Tables(spark, source_dir).db_changes)
+
+
+def payment_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_latency_daily(order_lifecycle(spark, source_dir))
+
+
+def cancel_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cancel_rate_daily(order_lifecycle(spark, source_dir))
+
+
+def cart_to_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.cart_to_order_conversion(facts.cart_add_detail(t.db_changes, t.base_dic),
+                                            facts.order_detail(_changelog(t)))
+
+
+def daily_active_devices_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_active_devices_approx(_pages(Tables(spark, source_dir)))
+
+
+def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_amount_reconciliation(Tables(spark, source_dir).db_changes)
+
+
+def refund_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.refund_reconciliation(Tables(spark, source_dir).db_changes)
+
+
+def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    cl = _changelog(t)
+    return reports.user_activity_daily(_pages(t), facts.cart_add_detail(t.db_changes, t.base_dic),
+                                       facts.order_detail(cl),
+                                       facts.payment_success_detail(t.db_changes, cl, t.base_dic))
+
+
+def refund_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.refund_reason_daily(order_refund_detail(spark, source_dir))
+
+
+def payment_type_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_type_daily(payment_success_detail(spark, source_dir))
+
+
+def order_detail_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    d = _dims(t)
+    return reports.order_detail_enriched(facts.order_detail(_changelog(t)), dims.sku_dimension_wide(d),
+                                         dims.province_names(d))
