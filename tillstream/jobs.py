@@ -357,3 +357,12 @@ def order_detail_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     d = _dims(t)
     return reports.order_detail_enriched(facts.order_detail(_changelog(t)), dims.sku_dimension_wide(d),
                                          dims.province_names(d))
+
+
+# Whole-warehouse build -------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every layer under the session's checkpoint folder; one row per output."""
+    from tillstream.plans.warehouse import build
+    from tillstream.session import checkpoint_root
+    return build(spark, source_dir, f"{checkpoint_root(spark)}/warehouse").select("table_name", "row_count")
