@@ -43,7 +43,11 @@ def records(app_log: DataFrame) -> DataFrame:
     Columns: position, ``kafka_ts``, the ``common`` fields, ``ts`` and the
     ``page``, ``start``, ``err``, ``actions`` and ``displays`` parts.
     """
-    parsed = parse_json(first_copies(app_log)).filter("is_record")
+    return flatten_records(parse_json(first_copies(app_log)).filter("is_record"))
+
+
+def flatten_records(parsed: DataFrame) -> DataFrame:
+    """Top-level columns of parsed records (``r`` struct plus topic position)."""
     return parsed.select(*ARRIVAL, *[F.col(f"r.common.{c}").alias(c) for c in COMMON],
                          F.col("r.ts").alias("ts"), F.col("r.page").alias("page"),
                          F.col("r.start").alias("start"), F.col("r.err").alias("err"),
