@@ -38,6 +38,30 @@ def tumble(df: DataFrame, event_ms: str | Column, aggs: Sequence[Column],
                       *[c for c in out.columns if c != "_w"])
 
 
+def tumble_distinct(df: DataFrame, event_ms: str | Column, column: str, alias: str,
+                    keys: Sequence[str | Column] = (), size_ms: int = WINDOW_MS,
+                    watermark: str | None = None) -> DataFrame:
+    """Exact distinct count of ``column`` per window and key.
+
+    Batch uses ``count_distinct`` (partially aggregated on the distinct key);
+    streams reject distinct aggregates, so a stream keeps the window's set of
+    values and reports its size.
+    """
+    agg = (F.size(F.collect_set(column)).cast("bigint") if df.isStreaming
+           else F.count_distinct(column)).alias(alias)
+    return tumble(df, event_ms, [agg], keys, size_ms, watermark)
+
+
+def with_event_time(df: DataFrame, column: str, unit: str = "ms", delay: str = "2 seconds",
+                    alias: str = "event_time") -> DataFrame:
+    """Event time from epoch ms, epoch seconds or local text, with a watermark on streams."""
+    from tillstream.functions.time import local_text_to_millis
+    c = F.col(column)
+    ms = {"ms": c, "s": c * 1000, "text": local_text_to_millis(c)}[unit]
+    out = df.withColumn(alias, F.timestamp_millis(ms))
+    return out.withWatermark(alias, delay) if df.isStreaming else out
+
+
 def union_measures(*dfs: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Union by name; measures a part lacks become 0."""
     out = dfs[0]

@@ -203,7 +203,7 @@ def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int
     return agg.withColumn("rate", F.col("converted").cast("double") / F.col("cart_adds"))
 
 
-def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """HyperLogLog++ distinct devices per day and channel (relative error ``rsd``)."""
     return pages.groupBy(business_date("ts").alias("day"), "ch").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices"))

@@ -18,7 +18,7 @@ from tillstream.functions.values import amount
 from tillstream.operators.changes import select_changes
 from tillstream.operators.lookups import enrich
 from tillstream.operators.ordered import first_per_key
-from tillstream.operators.windows import tumble, union_measures
+from tillstream.operators.windows import tumble, tumble_distinct, union_measures
 
 MONEY = "decimal(38,2)"
 
@@ -138,6 +138,6 @@ def trademark_category_refund_window(refunds: DataFrame, sku_wide: DataFrame) ->
              "category3_id", "category3_name"]
     rows = enrich(refunds.select("sku_id", "user_id", "order_id", "ts"), sku_wide, "sku_id",
                   {c: c for c in names}, "sku_id")
-    out = tumble(rows.withColumn("_ms", F.col("ts") * 1000), "_ms",
-                 [F.count_distinct("order_id").alias("refund_count")], [*names, "user_id"])
+    out = tumble_distinct(rows.withColumn("_ms", F.col("ts") * 1000), "_ms", "order_id", "refund_count",
+                          [*names, "user_id"])
     return out.select("stt", "edt", *names, "user_id", "refund_count")
