@@ -71,3 +71,25 @@ class SummaryStore:
         columns = [c for c in rows.columns if c not in ("batch", "attempt", "ts")]
         latest = latest_per_key(rows, self.keys, ["batch", "ts", "attempt"])
         return latest.select(*columns)
+
+
+class DimensionStore:
+    """Dimension rows keyed by (sink_table, pk); the last change by topic order wins.
+
+    Each write lands in its own ``batch=<id>/attempt=<uuid>`` folder, so a
+    replayed micro-batch adds identical rows and the view does not change.
+    """
+
+    ORDER = ["ts", "kafka_partition", "kafka_offset"]
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, routed: DataFrame, batch_id: int) -> str:
+        target = f"{self.path}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
+        routed.select("sink_table", "pk", "data", *self.ORDER).write.mode("errorifexists").parquet(target)
+        return target
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.parquet(self.path).drop("batch", "attempt")
+        return latest_per_key(rows, ["sink_table", "pk"], self.ORDER).select("sink_table", "pk", "data")
