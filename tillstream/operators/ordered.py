@@ -104,6 +104,14 @@ def detect_bounces(pages: DataFrame, key: str = "mid", ts: str = "ts",
     return flagged.filter(bounce).select(*cols)
 
 
+def flag_first_ever(daily: DataFrame, key: str, day: str, alias: str = "is_first_day") -> DataFrame:
+    """On one row per key and day: true on the key's earliest day in the input.
+
+    The window holds one row per day of a key, so it is bounded by the days.
+    """
+    return daily.withColumn(alias, F.col(day) == F.min(day).over(Window.partitionBy(key)))
+
+
 def flag_returning(daily: DataFrame, key: str, day: str, ts: str, gap_ms: int = 7 * 86_400_000,
                    offset_ms: int = 8 * 3_600_000) -> DataFrame:
     """On one row per key and day: previous active day and a returning flag.

@@ -87,7 +87,7 @@ per_change AS (
   SELECT ts, "table", type, count(*) AS copies FROM topic
   GROUP BY database, "table", type, ts, xid, commit, data, old, kafka_partition
 )
-SELECT to_timestamp(ts - ts % 3600) AS hour, "table", type, count(*) AS changes,
+SELECT make_timestamp((ts - ts % 3600) * 1000000) AS hour, "table", type, count(*) AS changes,
   CAST(sum(copies - 1) AS BIGINT) AS repeats
 FROM per_change GROUP BY 1, 2, 3"""
 

@@ -185,7 +185,7 @@ scan AS (
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS watermark
   FROM pages
 )
-SELECT kafka_partition, kafka_offset, mid, page_id, ts, kafka_ts, watermark
+SELECT kafka_partition, kafka_offset, mid, page_id, ts, make_timestamp(epoch_us(kafka_ts)) AS kafka_ts, watermark
 FROM scan WHERE ts - (ts % 10000) + 10000 <= watermark"""
 
 USER_LOGIN_DETAIL_SQL = f"""WITH {_RECORDS},
@@ -241,14 +241,14 @@ FROM a JOIN d ON a.mid = d.mid AND a.item = d.item
 LOG_QUALITY_HOURLY_SQL = f"""WITH {_RECORDS},
 dirty AS ({LOG_DIRTY_RECORDS_SQL}),
 hours AS (
-  SELECT to_timestamp(((epoch_ms(kafka_ts) // 3600000) * 3600) ) AS hour, 1 AS records, 0 AS malformed,
+  SELECT make_timestamp((epoch_ms(kafka_ts) // 3600000) * 3600000000) AS hour, 1 AS records, 0 AS malformed,
          0 AS repeats, 0 AS late FROM app_log
   UNION ALL
-  SELECT to_timestamp(((epoch_ms(a.kafka_ts) // 3600000) * 3600)), 0,
+  SELECT make_timestamp((epoch_ms(a.kafka_ts) // 3600000) * 3600000000), 0,
          CASE WHEN reason = 'malformed' THEN 1 ELSE 0 END, CASE WHEN reason = 'repeat' THEN 1 ELSE 0 END, 0
   FROM dirty JOIN app_log a USING (kafka_partition, kafka_offset)
   UNION ALL
-  SELECT to_timestamp(((epoch_ms(kafka_ts) // 3600000) * 3600)), 0, 0, 0,
+  SELECT make_timestamp((epoch_ms(kafka_ts) // 3600000) * 3600000000), 0, 0, 0,
          CASE WHEN epoch_ms(kafka_ts) - ts > 60000 THEN 1 ELSE 0 END FROM recs
 )
 SELECT hour, CAST(sum(records) AS BIGINT) AS records, CAST(sum(malformed) AS BIGINT) AS malformed,

@@ -10,14 +10,14 @@ per window and key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import business_date, local_text_to_millis
 from tillstream.functions.values import amount
 from tillstream.operators.changes import select_changes
 from tillstream.operators.lookups import enrich
-from tillstream.operators.ordered import first_per_key
+from tillstream.operators.ordered import first_per_key, flag_first_ever
 from tillstream.operators.windows import tumble, tumble_distinct, union_measures
 
 MONEY = "decimal(38,2)"
@@ -71,9 +71,7 @@ def _first_per_user_day(df: DataFrame, user: str, event_ms: str) -> DataFrame:
 
 
 def _with_first_day_flag(daily: DataFrame, user: str) -> DataFrame:
-    # One row per user and day, so the window holds at most the days of a user.
-    w = Window.partitionBy(user)
-    return daily.withColumn("_new", F.col("_day") == F.min("_day").over(w))
+    return flag_first_ever(daily, user, "_day", "_new")
 
 
 def cart_add_uu_window(carts: DataFrame) -> DataFrame:

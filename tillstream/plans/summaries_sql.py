@@ -1,18 +1,19 @@
 """Reference SQL (DuckDB dialect) for the window summaries.
 
 Composed from the detail jobs' reference SQL used as subqueries.  Window
-starts are epoch milliseconds rounded down to 10 s.
+starts are epoch milliseconds rounded down to 10 s, returned as plain UTC
+timestamps.
 """
 
 from tillstream.plans import dims_sql, facts_sql, logs_sql
 
 
 def _stt(ms: str) -> str:
-    return f"to_timestamp(({ms} - {ms} % 10000) // 1000)"
+    return f"make_timestamp(({ms} - {ms} % 10000) * 1000)"
 
 
 def _edt(ms: str) -> str:
-    return f"to_timestamp(({ms} - {ms} % 10000 + 10000) // 1000)"
+    return f"make_timestamp(({ms} - {ms} % 10000 + 10000) * 1000)"
 
 
 def _local_ms(text: str) -> str:
