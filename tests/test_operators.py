@@ -179,3 +179,26 @@ def test_tumble_is_half_open_and_epoch_aligned(spark):
     df = spark.createDataFrame([(9_999,), (10_000,), (19_999,), (-1,)], "ts bigint")
     got = sorted((int(r.stt.timestamp() * 1000), r.n) for r in tumble(df, "ts", [F.count(F.lit(1)).alias("n")]).collect())
     assert got == [(-10_000, 1), (0, 1), (10_000, 2)]
+
+
+def test_snapshot_merge_in_parts_equals_full_replay(spark, sf001):
+    from tillstream.plans import dims
+    db = spark.read.parquet(f"{sf001}/db_changes.parquet")
+    full = dims.source_table_snapshot(db)
+    first, second = db.filter("kafka_offset % 2 = 0"), db.filter("kafka_offset % 2 = 1")
+    merged = dims.merge_snapshot(dims.snapshot_state(first), second)
+    again = dims.merge_snapshot(merged, first)
+    for state in (merged, again):
+        view = dims.snapshot_view(state).withColumn("data", F.to_json(F.map_entries("data")))
+        want = full.withColumn("data", F.to_json(F.map_entries("data")))
+        assert view.exceptAll(want).count() == 0 and want.exceptAll(view).count() == 0
+
+
+def test_lifecycle_merge_in_parts_equals_full(spark, sf001):
+    from tillstream.plans import reports
+    db = spark.read.parquet(f"{sf001}/db_changes.parquet")
+    full = reports.order_lifecycle(db)
+    first, second = db.filter("ts % 3 = 0"), db.filter("ts % 3 <> 0")
+    merged = reports.merge_lifecycle(reports.lifecycle_state(first), second)
+    view = reports.lifecycle_view(reports.merge_lifecycle(merged, second)).select(full.columns)
+    assert view.exceptAll(full).count() == 0 and full.exceptAll(view).count() == 0

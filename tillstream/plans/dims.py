@@ -69,10 +69,30 @@ def province_names(dims: DataFrame) -> DataFrame:
 
 def source_table_snapshot(db: DataFrame) -> DataFrame:
     """Current state of every business table replayed from its changes."""
+    return snapshot_view(snapshot_state(db))
+
+
+def snapshot_state(db: DataFrame) -> DataFrame:
+    """Stored snapshot rows with the topic position of their last change (deletes kept)."""
     rows = distinct_changes(db).select("table", F.col("data")["id"].alias("id"), "type", "data",
                                        "kafka_partition", "kafka_offset")
-    last = latest_per_key(rows, ["table", "id"], ["kafka_partition", "kafka_offset"])
-    return last.filter(F.col("type") != "delete").select("table", "id", "data")
+    return latest_per_key(rows, ["table", "id"], ["kafka_partition", "kafka_offset"])
+
+
+def merge_snapshot(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge a batch of changes into stored snapshot state.
+
+    The newest change per (table, id) by topic position wins, so merging a
+    change twice, or merging batches in any split, gives the same state.
+    Deletes stay in the state as the row's last change and are hidden by
+    ``snapshot_view``.
+    """
+    return latest_per_key(stored.unionByName(snapshot_state(changes)), ["table", "id"],
+                          ["kafka_partition", "kafka_offset"])
+
+
+def snapshot_view(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("type") != "delete").select("table", "id", "data")
 
 
 def change_stream_validation(changes: DataFrame) -> DataFrame:

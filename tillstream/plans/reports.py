@@ -174,6 +174,34 @@ def order_lifecycle(db: DataFrame) -> DataFrame:
                       *[n for _, n in ORDER_MILESTONES], "final_status")
 
 
+def lifecycle_state(db: DataFrame) -> DataFrame:
+    """Mergeable per-order state: insert fields, first milestone times and the
+    position-stamped last status."""
+    changes = select_changes(db, "order_info")
+    ins = F.col("type") == "insert"
+    return changes.groupBy(F.col("data")["id"].alias("order_id")).agg(
+        F.max_by(F.struct(F.col("data")["user_id"].alias("user_id"), F.col("data")["province_id"].alias("province_id"),
+                          to_decimal(F.col("data")["order_amount"]).alias("order_amount"),
+                          F.col("ts").alias("created_ts")),
+                 F.when(ins, F.struct("kafka_partition", "kafka_offset"))).alias("insert"),
+        *[F.min(F.when(moves_to("order_status", code), F.col("ts"))).alias(name) for code, name in ORDER_MILESTONES],
+        F.max(F.struct("kafka_partition", "kafka_offset", F.col("data")["order_status"].alias("status"))).alias("last"))
+
+
+def merge_lifecycle(stored: DataFrame, db: DataFrame) -> DataFrame:
+    """Merge new status changes into stored lifecycle state (idempotent)."""
+    both = stored.unionByName(lifecycle_state(db))
+    return both.groupBy("order_id").agg(
+        F.max_by("insert", F.when(F.col("insert").isNotNull(), F.lit(1))).alias("insert"),
+        *[F.min(n).alias(n) for _, n in ORDER_MILESTONES], F.max("last").alias("last"))
+
+
+def lifecycle_view(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("insert").isNotNull()).select(
+        "order_id", "insert.user_id", "insert.province_id", "insert.order_amount", "insert.created_ts",
+        *[n for _, n in ORDER_MILESTONES], F.col("last.status").alias("final_status"))
+
+
 def payment_latency_daily(lifecycle: DataFrame) -> DataFrame:
     wait = F.col("paid_ts") - F.col("created_ts")
     return lifecycle.groupBy(business_date_of_seconds("created_ts").alias("day")).agg(

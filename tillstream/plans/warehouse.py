@@ -42,6 +42,10 @@ SUMMARY_KEYS = {
 }
 
 
+# Summary tables whose stored name differs from the job name.
+SUMMARY_TABLES = {"province_order_window": "dws_trade_province_order_window"}
+
+
 def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
     """Run every layer over ``source_dir``, writing under ``output_root``; return sizes."""
     run = f"{output_root.rstrip('/')}/run-{uuid.uuid4().hex}"
@@ -64,6 +68,7 @@ def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
                 f"{run}/quarantine/change_stream_validation")
     repaired = read(write_table(logs.repaired_records(recs), f"{run}/stage/records"))
     pages = read(write_table(logs.page_rows(repaired), f"{run}/stage/pages"))
+    write_table(logs.late_page_records(pages), f"{run}/side/late_page_records")
     changelog = read(write_table(facts.order_changelog(t.db_changes, t.base_dic), f"{run}/stage/order_changelog"))
 
     details = {
@@ -111,7 +116,7 @@ def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
     }
     stores = {}
     for name, frame in summary_frames.items():
-        store = SummaryStore(f"{run}/summary/{name}", SUMMARY_KEYS[name])
+        store = SummaryStore(f"{run}/summary/{SUMMARY_TABLES.get(name, name)}", SUMMARY_KEYS[name])
         store.write(frame, 0)
         stores[name] = store
 

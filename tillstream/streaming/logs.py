@@ -88,6 +88,15 @@ def start_log_split(log: DataFrame, output_root: str, checkpoint: str,
     return writer.start()
 
 
+def start_log_quarantine(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Side stream of raw values that are not JSON objects, kept with their position."""
+    bad = parse_json(log).filter(~F.col("is_record")).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "value", F.lit("malformed").alias("reason"))
+    writer = bad.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def read_split_output(spark, output_root: str, name: str) -> DataFrame:
     """One output of the streaming split; a batch replayed after a failure counts once."""
     rows = spark.read.parquet(f"{output_root}/{name}")
