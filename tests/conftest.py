@@ -35,4 +35,4 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
+    return str(data_root() / "odd")
