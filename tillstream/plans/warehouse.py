@@ -12,6 +12,7 @@ rerun over the same input yields the same rows next to the old ones.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,14 @@ SUMMARY_KEYS = {
 SUMMARY_TABLES = {"province_order_window": "dws_trade_province_order_window"}
 
 
-def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
+def _in_parallel(tasks: dict, workers: int) -> dict:
+    """Run independent Spark actions as concurrent jobs; results by name."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build(spark: SparkSession, source_dir: str, output_root: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every layer over ``source_dir``, writing under ``output_root``; return sizes."""
     run = f"{output_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     t = Tables(spark, source_dir)
@@ -93,8 +101,8 @@ def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
         "comment_detail": facts.comment_detail(t.db_changes, t.base_dic),
         "user_register_detail": facts.user_register_detail(t.db_changes),
     }
-    for name in DETAIL_OUTPUTS:
-        written[name] = write_table(details[name], f"{run}/{name}")
+    written.update(_in_parallel(
+        {name: (lambda n=name: write_table(details[n], f"{run}/{n}")) for name in DETAIL_OUTPUTS}, parallel_jobs))
     d = {name: read(path) for name, path in written.items()}
 
     tokens = logs.keyword_tokens(d["page_log"], t.segment_dict)
@@ -114,13 +122,13 @@ def build(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
         "trademark_category_refund_window": summaries.trademark_category_refund_window(
             d["order_refund_detail"], sku_wide),
     }
-    stores = {}
-    for name, frame in summary_frames.items():
-        store = SummaryStore(f"{run}/summary/{SUMMARY_TABLES.get(name, name)}", SUMMARY_KEYS[name])
-        store.write(frame, 0)
-        stores[name] = store
-
-    sizes = [(name, read(path).count()) for name, path in written.items()]
-    sizes += [(name, store.read(spark).count()) for name, store in stores.items()]
+    stores = {name: SummaryStore(f"{run}/summary/{SUMMARY_TABLES.get(name, name)}", SUMMARY_KEYS[name])
+              for name in summary_frames}
+    _in_parallel({name: (lambda n=name: stores[n].write(summary_frames[n], 0)) for name in stores}, parallel_jobs)
+
+    counts = {name: (lambda p=path: read(p).count()) for name, path in written.items()}
+    counts.update({name: (lambda st=store: st.read(spark).count()) for name, store in stores.items()})
+    sized = _in_parallel(counts, parallel_jobs)
+    sizes = [(name, sized[name]) for name in counts]
     return spark.createDataFrame(sizes, "table_name string, row_count bigint").withColumn(
         "output_path", F.lit(run))
