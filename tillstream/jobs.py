@@ -359,6 +359,11 @@ def order_detail_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
                                          dims.province_names(d))
 
 
+def display_click_through_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    rep = _repaired(Tables(spark, source_dir))
+    return reports.display_click_through_daily(logs.display_log(rep), logs.action_log(rep))
+
+
 # Whole-warehouse build -------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -300,3 +300,22 @@ def order_detail_enriched(details: DataFrame, sku_wide: DataFrame, provinces: Da
     out = enrich(out, provinces, "province_id", {"province_name": "province_name"}, "pk")
     return out
 
+
+
+def display_click_through_daily(displays: DataFrame, actions: DataFrame, within_ms: int = 60_000) -> DataFrame:
+    """Product exposures per day, display type and position, and the share
+    followed by an action on the same product by the same device within
+    ``within_ms`` (each exposure counts at most once)."""
+    d = displays.filter(F.col("item_type") == "sku_id").select("mid", "item", "display_type", "pos_id", "ts")
+    a = actions.filter(F.col("item_type") == "sku_id").select(
+        F.col("mid").alias("_m"), F.col("item").alias("_i"), F.coalesce("action_ts", "ts").alias("_t"))
+    cond = ((d["mid"] == a["_m"]) & (d["item"] == a["_i"]) & a["_t"].between(d["ts"], d["ts"] + within_ms))
+    clicked = d.join(a, cond, "left_semi")
+    z = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    keys = [business_date("ts").alias("day"), "display_type", "pos_id"]
+    rows = (d.select(*keys, one.alias("exposures"), z.alias("clicked"))
+            .unionByName(clicked.select(*keys, z.alias("exposures"), one.alias("clicked"))))
+    agg = rows.groupBy("day", "display_type", "pos_id").agg(
+        F.sum("exposures").cast("bigint").alias("exposures"), F.sum("clicked").cast("bigint").alias("clicked"))
+    return agg.withColumn("click_rate", F.col("clicked").cast("double") / F.col("exposures"))

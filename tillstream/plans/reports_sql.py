@@ -218,3 +218,16 @@ SELECT d.id, d.order_id, d.user_id, d.sku_id, d.province_id, d.od_ts,
   TRY_CAST(d.split_total_amount AS DECIMAL(16,2)) AS split_total_amount, w.spu_name, w.trademark_name,
   w.category1_name, w.category2_name, w.category3_name, p.province_name
 FROM {_DETAILS} d LEFT JOIN {_SKU_WIDE} w ON w.sku_id = d.sku_id LEFT JOIN {_PROVINCES} p ON p.pk = d.province_id"""
+
+DISPLAY_CLICK_THROUGH_DAILY_SQL = f"""
+WITH d AS (SELECT * FROM ({logs_sql.DISPLAY_LOG_SQL}) x WHERE item_type = 'sku_id'),
+a AS (SELECT mid, item, coalesce(action_ts, ts) AS t FROM ({logs_sql.ACTION_LOG_SQL}) y WHERE item_type = 'sku_id'),
+flagged AS (
+  SELECT d.*, EXISTS (SELECT 1 FROM a WHERE a.mid = d.mid AND a.item = d.item
+                      AND a.t BETWEEN d.ts AND d.ts + 60000) AS hit
+  FROM d
+)
+SELECT {_bday_ms('ts')} AS day, display_type, pos_id, count(*) AS exposures,
+  CAST(sum(CASE WHEN hit THEN 1 ELSE 0 END) AS BIGINT) AS clicked,
+  CAST(sum(CASE WHEN hit THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS click_rate
+FROM flagged GROUP BY 1, 2, 3"""
