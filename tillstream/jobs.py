@@ -364,6 +364,10 @@ def display_click_through_daily(spark: SparkSession, source_dir: str) -> DataFra
     return reports.display_click_through_daily(logs.display_log(rep), logs.action_log(rep))
 
 
+def page_exit_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.page_exit_rate_daily(_pages(Tables(spark, source_dir)))
+
+
 # Whole-warehouse build -------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillstream.functions.time import business_date, business_date_of_seconds, l
 from tillstream.functions.values import amount, to_decimal, to_long
 from tillstream.operators.changes import moves_to, select_changes
 from tillstream.operators.lookups import enrich
+from tillstream.operators.ordered import visits
 
 MONEY = "decimal(38,2)"
 
@@ -319,3 +320,25 @@ def display_click_through_daily(displays: DataFrame, actions: DataFrame, within_
     agg = rows.groupBy("day", "display_type", "pos_id").agg(
         F.sum("exposures").cast("bigint").alias("exposures"), F.sum("clicked").cast("bigint").alias("clicked"))
     return agg.withColumn("click_rate", F.col("clicked").cast("double") / F.col("exposures"))
+
+
+def page_exit_rate_daily(pages: DataFrame) -> DataFrame:
+    """Per business day and page: views, exits (views that end a visit) and exit rate.
+
+    The last page of each visit is a per-visit ``max_by``, so a visit of any
+    length is reduced by partial aggregation; views before a device's first
+    entry page belong to no visit and never count as exits.
+    """
+    cols = ["mid", "ts", "kafka_partition", "kafka_offset", "last_page_id", "page_id"]
+    tagged = visits(pages.select(*cols)).filter(F.col("_visit").isNotNull())
+    last = tagged.groupBy("mid", "_visit").agg(
+        F.max_by(F.struct("ts", "page_id"), F.struct("ts", "kafka_partition", "kafka_offset")).alias("_last"))
+    z = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    rows = (pages.select(business_date("ts").alias("day"), "page_id", one.alias("page_views"), z.alias("exits"))
+            .unionByName(last.select(business_date(F.col("_last.ts")).alias("day"),
+                                     F.col("_last.page_id").alias("page_id"), z.alias("page_views"),
+                                     one.alias("exits"))))
+    agg = rows.groupBy("day", "page_id").agg(F.sum("page_views").cast("bigint").alias("page_views"),
+                                             F.sum("exits").cast("bigint").alias("exits"))
+    return agg.withColumn("exit_rate", F.col("exits").cast("double") / F.col("page_views"))

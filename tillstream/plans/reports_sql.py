@@ -231,3 +231,17 @@ SELECT {_bday_ms('ts')} AS day, display_type, pos_id, count(*) AS exposures,
   CAST(sum(CASE WHEN hit THEN 1 ELSE 0 END) AS BIGINT) AS clicked,
   CAST(sum(CASE WHEN hit THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS click_rate
 FROM flagged GROUP BY 1, 2, 3"""
+
+PAGE_EXIT_RATE_DAILY_SQL = f"""
+WITH p AS (
+  SELECT *,
+    sum(CASE WHEN last_page_id IS NULL THEN 1 ELSE 0 END) OVER w AS visit_no,
+    lead(last_page_id IS NULL, 1, true) OVER w AS next_is_entry_or_none
+  FROM ({logs_sql.PAGE_LOG_SQL}) x
+  WINDOW w AS (PARTITION BY mid ORDER BY ts, kafka_partition, kafka_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT {_bday_ms('ts')} AS day, page_id, count(*) AS page_views,
+  CAST(sum(CASE WHEN visit_no > 0 AND next_is_entry_or_none THEN 1 ELSE 0 END) AS BIGINT) AS exits,
+  CAST(sum(CASE WHEN visit_no > 0 AND next_is_entry_or_none THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS exit_rate
+FROM p GROUP BY 1, 2"""
