@@ -137,26 +137,31 @@ def visits(pages: DataFrame, key: str = "mid", ts: str = "ts",
 
     Two-level scan: inside a key's time slice a running ``last`` finds the
     latest entry; per slice the last entry is carried into later slices by a
-    window over one summary row per key and slice.  ``carry`` names entry
+    window over one summary row per key and slice.  The slice window and the
+    carry join share their partitioning (a null-safe form of the string key
+    plus the slice), so the rows are shuffled once.  ``carry`` names entry
     columns kept in the visit struct.
     """
     entry = is_entry if is_entry is not None else F.col("last_page_id").isNull()
     marked = (pages.withColumn("_entry", entry)
-              .withColumn("_slice", F.floor(F.col(ts) / F.lit(slice_ms))))
+              .withColumn("_slice", F.floor(F.col(ts) / F.lit(slice_ms)))
+              .withColumn("_k", F.coalesce(F.col(key), F.lit("")))
+              .withColumn("_kn", F.col(key).isNull()))
     ekey = F.struct(F.col(ts).alias("start_ts"), *[F.col(t).alias(f"entry_{t}") for t in tie],
                     *[F.col(c).alias(f"entry_{c}") for c in carry])
-    running = Window.partitionBy(key, "_slice").orderBy(ts, *tie).rowsBetween(Window.unboundedPreceding, 0)
+    running = (Window.partitionBy("_k", "_kn", "_slice").orderBy(ts, *tie)
+               .rowsBetween(Window.unboundedPreceding, 0))
     local = marked.withColumn("_local", F.last(F.when(F.col("_entry"), ekey), ignorenulls=True).over(running))
     # One summary row per key and slice: the slice's last entry (null when it
     # has none); the carry-in is the last entry of the slices before it.
-    summary = marked.groupBy(key, "_slice").agg(F.max(F.when(F.col("_entry"), ekey)).alias("_slice_last"))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(F.col(key).alias("_ck"), F.col("_slice").alias("_cs"),
+    summary = marked.groupBy("_k", "_kn", "_slice").agg(
+        F.max(F.when(F.col("_entry"), ekey)).alias("_slice_last"))
+    before = Window.partitionBy("_k", "_kn").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("_k", "_kn", "_slice",
                              F.last("_slice_last", ignorenulls=True).over(before).alias("_carry"))
-    cond = local[key].eqNullSafe(carried["_ck"]) & (local["_slice"] == carried["_cs"])
-    tagged = local.join(carried, cond, "left").drop("_ck", "_cs")
+    tagged = local.join(carried, ["_k", "_kn", "_slice"], "left")
     return tagged.withColumn("_visit", F.coalesce(F.col("_local"), F.col("_carry"))).drop(
-        "_local", "_carry", "_slice")
+        "_local", "_carry", "_slice", "_k", "_kn")
 
 
 def running_max_before(df: DataFrame, value: str, order: Sequence[str], slice_col: Column,
