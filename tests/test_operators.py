@@ -202,3 +202,18 @@ def test_lifecycle_merge_in_parts_equals_full(spark, sf001):
     merged = reports.merge_lifecycle(reports.lifecycle_state(first), second)
     view = reports.lifecycle_view(reports.merge_lifecycle(merged, second)).select(full.columns)
     assert view.exceptAll(full).count() == 0 and full.exceptAll(view).count() == 0
+
+
+def test_time_expressions_do_not_depend_on_session_zone(spark):
+    from tillstream.functions.time import business_date, format_date, format_ts, local_text_to_millis
+    df = spark.createDataFrame([(D1 - 1,), (D1,), (D1 + 3_723_000,)], "ts bigint")
+    out = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        rows = df.select(format_ts("ts").alias("t"), format_date("ts").alias("d"),
+                         business_date("ts").alias("b"), local_text_to_millis(format_ts("ts")).alias("back")).collect()
+        out.append([tuple(r) for r in rows])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out[0] == out[1]
+    assert [r[0] for r in out[0]] == ["2026-10-31 23:59:59", "2026-11-01 00:00:00", "2026-11-01 01:02:03"]
+    assert [r[3] for r in out[0]] == [D1 - 1000, D1, D1 + 3_723_000]

@@ -54,6 +54,24 @@ def local_text_to_date(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.to_date(F.try_to_timestamp(_col(text), F.lit(pattern)))
 
 
+def format_ts(ts_ms, offset: str = BUSINESS_OFFSET) -> Column:
+    """Epoch ms as local ``yyyy-MM-dd HH:mm:ss`` text at ``offset``.
+
+    Built from integer date and time-of-day parts, so the text does not
+    depend on the session time zone.
+    """
+    shifted = _col(ts_ms) + F.lit(_offset_ms(offset))
+    day = F.date_from_unix_date(F.floor(shifted / F.lit(DAY_MS)).cast("int"))
+    secs = F.floor(F.pmod(shifted, F.lit(DAY_MS)) / F.lit(1000)).cast("int")
+    return F.format_string("%s %02d:%02d:%02d", day.cast("string"), F.floor(secs / 3600).cast("int"),
+                           F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))
+
+
+def format_date(ts_ms, offset: str = BUSINESS_OFFSET) -> Column:
+    """Epoch ms as the local ``yyyy-MM-dd`` business-day text."""
+    return business_date(ts_ms, offset).cast("string")
+
+
 def window_start_ms(ts_ms, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window holding ``ts_ms``."""
     c = _col(ts_ms)

@@ -78,7 +78,7 @@ def parse_delimited(df: DataFrame, column: str = "value",
     cols = []
     ok = F.size(parts) == len(fields)
     for i, (name, kind) in enumerate(fields):
-        raw = F.trim(parts.getItem(i))
+        raw = F.trim(F.get(parts, i))
         val = raw if kind == "string" else raw.try_cast(kind)
         ok = ok & (raw != "") & val.isNotNull()
         cols.append(val.alias(name))

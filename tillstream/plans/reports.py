@@ -92,7 +92,7 @@ def trademark_refund_rate(details: DataFrame, refunds: DataFrame, sku_wide: Data
     agg = rows.groupBy("trademark_id", "trademark_name").agg(
         F.coalesce(F.sum("_ordered"), F.lit(0)).cast("bigint").alias("ordered_units"),
         F.coalesce(F.sum("_refunded"), F.lit(0)).cast("bigint").alias("refunded_units"))
-    rate = F.when(F.col("ordered_units") != 0, F.col("refunded_units").cast("double") / F.col("ordered_units"))
+    rate = F.try_divide(F.col("refunded_units").cast("double"), F.col("ordered_units"))
     return agg.select("trademark_id", "trademark_name", "ordered_units", "refunded_units", rate.alias("refund_rate"))
 
 
@@ -213,7 +213,7 @@ def payment_latency_daily(lifecycle: DataFrame) -> DataFrame:
 def cancel_rate_daily(lifecycle: DataFrame) -> DataFrame:
     agg = lifecycle.groupBy(business_date_of_seconds("created_ts").alias("day"), "province_id").agg(
         F.count(F.lit(1)).alias("orders"), F.count("cancelled_ts").alias("cancelled"))
-    return agg.withColumn("cancel_rate", F.col("cancelled").cast("double") / F.col("orders"))
+    return agg.withColumn("cancel_rate", F.try_divide(F.col("cancelled").cast("double"), F.col("orders")))
 
 
 def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int = 86_400) -> DataFrame:
@@ -229,7 +229,7 @@ def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int
                                           one.alias("converted"))))
     agg = rows.groupBy("day").agg(F.sum("cart_adds").cast("bigint").alias("cart_adds"),
                                   F.sum("converted").cast("bigint").alias("converted"))
-    return agg.withColumn("rate", F.col("converted").cast("double") / F.col("cart_adds"))
+    return agg.withColumn("rate", F.try_divide(F.col("converted").cast("double"), F.col("cart_adds")))
 
 
 def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.0075) -> DataFrame:
@@ -319,7 +319,7 @@ def display_click_through_daily(displays: DataFrame, actions: DataFrame, within_
             .unionByName(clicked.select(*keys, z.alias("exposures"), one.alias("clicked"))))
     agg = rows.groupBy("day", "display_type", "pos_id").agg(
         F.sum("exposures").cast("bigint").alias("exposures"), F.sum("clicked").cast("bigint").alias("clicked"))
-    return agg.withColumn("click_rate", F.col("clicked").cast("double") / F.col("exposures"))
+    return agg.withColumn("click_rate", F.try_divide(F.col("clicked").cast("double"), F.col("exposures")))
 
 
 def page_exit_rate_daily(pages: DataFrame) -> DataFrame:
@@ -341,4 +341,4 @@ def page_exit_rate_daily(pages: DataFrame) -> DataFrame:
                                      one.alias("exits"))))
     agg = rows.groupBy("day", "page_id").agg(F.sum("page_views").cast("bigint").alias("page_views"),
                                              F.sum("exits").cast("bigint").alias("exits"))
-    return agg.withColumn("exit_rate", F.col("exits").cast("double") / F.col("page_views"))
+    return agg.withColumn("exit_rate", F.try_divide(F.col("exits").cast("double"), F.col("page_views")))
