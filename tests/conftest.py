@@ -36,3 +36,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_sample() -> str:
+    return str(data_root() / "sf0.001")
