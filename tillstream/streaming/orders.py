@@ -32,7 +32,9 @@ def _within(a: str, b: str, band_s: int):
 
 
 def order_changelog_stream(changes: DataFrame, base_dic: DataFrame, band_s: int = 905,
-                           delay: str = "10 seconds") -> DataFrame:
+                           delay: str = "10 seconds", keep_event_time: bool = False) -> DataFrame:
+    """The changelog rows; ``keep_event_time`` also keeps the line's watermarked
+    commit time ``_d_time`` for windowing downstream."""
     d = _side(changes, "order_detail", ["insert"], "_d_time", delay).select(
         *data_columns(LINE_DATA), F.col("ts").alias("od_ts"), "_d_time")
     act = _side(changes, "order_detail_activity", ["insert"], "_a_time", delay).select(
@@ -51,4 +53,4 @@ def order_changelog_stream(changes: DataFrame, base_dic: DataFrame, band_s: int
     original = (F.col("order_price").try_cast("decimal(16,2)") * F.col("sku_num").try_cast("decimal(16,2)"))
     out = wide.withColumn("split_original_amount", original.try_cast("decimal(16,2)")).withColumn(
         "row_op_ts", F.current_timestamp())
-    return out.select(*CHANGELOG)
+    return out.select(*CHANGELOG, *(["_d_time"] if keep_event_time else []))
