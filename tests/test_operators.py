@@ -217,3 +217,16 @@ def test_time_expressions_do_not_depend_on_session_zone(spark):
     assert out[0] == out[1]
     assert [r[0] for r in out[0]] == ["2026-10-31 23:59:59", "2026-11-01 00:00:00", "2026-11-01 01:02:03"]
     assert [r[3] for r in out[0]] == [D1 - 1000, D1, D1 + 3_723_000]
+
+
+def test_interval_join_matches_brute_force_on_a_hot_key(spark):
+    rnd = random.Random(5)
+    left = [(rnd.choice(["hot", "hot", "hot", "x", None]), rnd.randrange(0, 40_000), i) for i in range(300)]
+    right = [(rnd.choice(["hot", "hot", "y", "x"]), rnd.randrange(0, 40_000), j) for j in range(300)]
+    ldf = spark.createDataFrame(left, "k string, t bigint, i int")
+    rdf = spark.createDataFrame(right, "rk string, rt bigint, j int")
+    want = {(i, j) for k, t, i in left for rk, rt, j in right if k is not None and k == rk and t - 2000 <= rt <= t + 2000}
+    got = {(r.i, r.j) for r in interval_join(ldf, rdf, [("k", "rk")], "t", "rt", -2000, 2000).collect()}
+    assert got == want
+    semi = {r.i for r in interval_join(ldf, rdf, [("k", "rk")], "t", "rt", 0, 1500, "left_semi").collect()}
+    assert semi == {i for k, t, i in left for rk, rt, j in right if k is not None and k == rk and t <= rt <= t + 1500}

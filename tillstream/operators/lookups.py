@@ -59,16 +59,24 @@ def enrich(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]] | str,
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
                   left_time: str, right_time: str, lower: int, upper: int,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", bucket: int | None = None) -> DataFrame:
     """Join on keys where ``right_time`` lies in ``[left_time+lower, left_time+upper]``.
 
     Bounds are inclusive and in the unit of the time columns.  Nulls never
-    match.  The band is a filter on top of the hash-partitioned equi-join, so
-    each key's rows only meet rows of the same key.
+    match.  Time is part of the equi-join key: left rows carry the bucket of
+    their time (``bucket`` wide, by default the band width), right rows are
+    copied to the buckets their band can reach (at most two), so a key with
+    very many rows only compares rows that are close in time.  ``how`` is
+    ``inner`` or ``left_semi``.
     """
-    cond = None
+    width = bucket or max(upper - lower, 1)
+    lb = left.withColumn("_lb", F.floor(F.col(left_time) / F.lit(width)))
+    first = F.floor((F.col(right_time) - F.lit(upper)) / F.lit(width))
+    last = F.floor((F.col(right_time) - F.lit(lower)) / F.lit(width))
+    rb = right.withColumn("_rb", F.explode(F.sequence(first, last)))
+    cond = lb["_lb"] == rb["_rb"]
     for lk, rk in keys:
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    band = right[right_time].between(left[left_time] + lower, left[left_time] + upper)
-    return left.join(right, cond & band, how)
+        cond = cond & (lb[lk] == rb[rk])
+    band = rb[right_time].between(lb[left_time] + lower, lb[left_time] + upper)
+    out = lb.join(rb, cond & band, how)
+    return out.drop("_lb", "_rb")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import business_date, business_date_of_seconds, local_text_to_date
 from tillstream.functions.values import amount, to_decimal, to_long
 from tillstream.operators.changes import moves_to, select_changes
-from tillstream.operators.lookups import enrich
+from tillstream.operators.lookups import enrich, interval_join
 from tillstream.operators.ordered import visits
 
 MONEY = "decimal(38,2)"
@@ -219,9 +219,7 @@ def cancel_rate_daily(lifecycle: DataFrame) -> DataFrame:
 def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int = 86_400) -> DataFrame:
     c = carts.select("user_id", "sku_id", "ts")
     d = details.select(F.col("user_id").alias("_u"), F.col("sku_id").alias("_s"), "od_ts")
-    cond = ((c["user_id"] == d["_u"]) & (c["sku_id"] == d["_s"])
-            & d["od_ts"].between(c["ts"], c["ts"] + within_s))
-    converted = c.join(d, cond, "left_semi")
+    converted = interval_join(c, d, [("user_id", "_u"), ("sku_id", "_s")], "ts", "od_ts", 0, within_s, "left_semi")
     z = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
     rows = (c.select(business_date_of_seconds("ts").alias("day"), one.alias("cart_adds"), z.alias("converted"))
@@ -310,8 +308,7 @@ def display_click_through_daily(displays: DataFrame, actions: DataFrame, within_
     d = displays.filter(F.col("item_type") == "sku_id").select("mid", "item", "display_type", "pos_id", "ts")
     a = actions.filter(F.col("item_type") == "sku_id").select(
         F.col("mid").alias("_m"), F.col("item").alias("_i"), F.coalesce("action_ts", "ts").alias("_t"))
-    cond = ((d["mid"] == a["_m"]) & (d["item"] == a["_i"]) & a["_t"].between(d["ts"], d["ts"] + within_ms))
-    clicked = d.join(a, cond, "left_semi")
+    clicked = interval_join(d, a, [("mid", "_m"), ("item", "_i")], "ts", "_t", 0, within_ms, "left_semi")
     z = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
     keys = [business_date("ts").alias("day"), "display_type", "pos_id"]
