@@ -230,3 +230,28 @@ def test_interval_join_matches_brute_force_on_a_hot_key(spark):
     assert got == want
     semi = {r.i for r in interval_join(ldf, rdf, [("k", "rk")], "t", "rt", 0, 1500, "left_semi").collect()}
     assert semi == {i for k, t, i in left for rk, rt, j in right if k is not None and k == rk and t <= rt <= t + 1500}
+
+
+def test_price_history_across_slices_matches_brute_force(spark):
+    from tillstream.plans import dims
+    rnd = random.Random(9)
+    rows, want = [], []
+    for sku in ("1", "2", None):
+        prices = [rnd.choice(["5.00", "5.0", "6.00", None]) for _ in range(40)]
+        times = sorted(rnd.sample(range(0, 20 * 86_400), 40))
+        for k, (t, p) in enumerate(zip(times, prices)):
+            kind = "bootstrap-insert" if k == 0 else "update"
+            rows.append(("shop", "sku_info", kind, t, k, True, {"id": sku, "price": p}, None, 100, len(rows)))
+        kept, prev = [], object()
+        for t, p in zip(times, prices):
+            value = None if p is None else float(p)
+            if value != prev:
+                kept.append((t, value))
+            prev = value
+        want += [(sku, t, v, kept[i + 1][0] if i + 1 < len(kept) else None) for i, (t, v) in enumerate(kept)]
+    df = _changes(spark, rows)
+    got = [(r.sku_id, r.valid_from, None if r.price is None else float(r.price), r.valid_to)
+           for r in dims.sku_price_history(df, slice_s=86_400).collect()]
+    def key(r):
+        return (r[0] or "", r[1])
+    assert sorted(got, key=key) == sorted(want, key=key)

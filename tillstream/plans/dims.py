@@ -120,14 +120,35 @@ def change_volume_hourly(changes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changes"), F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats")))
 
 
-def sku_price_history(catalog: DataFrame) -> DataFrame:
-    """One row per price in force per product, with its validity interval."""
+def sku_price_history(catalog: DataFrame, slice_s: int = 86_400) -> DataFrame:
+    """One row per price in force per product, with its validity interval.
+
+    A row is kept when its price differs from the previous row's (the first
+    row of a product is always kept); ``valid_to`` is the next kept row's ts.
+    Both neighbours may lie any distance away, so each product is cut into
+    ``slice_s`` slices: inside a slice ``lag``/``lead`` find them, and one
+    summary row per product and slice carries the last row into later slices
+    and the first kept row into earlier ones.  A product with a very large
+    share of the updates is spread over many tasks.
+    """
     rows = select_changes(catalog, "sku_info", ["bootstrap-insert", "insert", "update"]).select(
         F.col("data")["id"].alias("sku_id"), "ts", "kafka_offset", to_decimal(F.col("data")["price"]).alias("price"))
-    w = Window.partitionBy("sku_id").orderBy("ts", "kafka_offset")
-    prev = F.lag(F.struct("price")).over(w)
-    kept = rows.withColumn("_prev", prev).filter(
-        F.col("_prev").isNull() | ~F.col("_prev.price").eqNullSafe(F.col("price")))
-    w2 = Window.partitionBy("sku_id").orderBy("ts", "kafka_offset")
-    return kept.select("sku_id", F.col("ts").alias("valid_from"), "price",
-                       F.lead("ts").over(w2).alias("valid_to"))
+    keys = ["_k", "_kn", "_s"]
+    rows = (rows.withColumn("_k", F.coalesce("sku_id", F.lit(""))).withColumn("_kn", F.col("sku_id").isNull())
+            .withColumn("_s", F.floor(F.col("ts") / F.lit(slice_s))))
+    inside = Window.partitionBy(*keys).orderBy("ts", "kafka_offset")
+    per_key = Window.partitionBy("_k", "_kn").orderBy("_s")
+
+    last_rows = rows.groupBy(*keys).agg(F.max_by(F.struct("price"), F.struct("ts", "kafka_offset")).alias("_last"))
+    carry_prev = last_rows.select(*keys, F.last("_last").over(
+        per_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    with_prev = rows.withColumn("_prev_in", F.lag(F.struct("price")).over(inside)).join(carry_prev, keys, "left")
+    prev = F.coalesce("_prev_in", "_carry")
+    kept = with_prev.filter(prev.isNull() | ~prev["price"].eqNullSafe(F.col("price"))).drop("_prev_in", "_carry")
+
+    first_kept = kept.groupBy(*keys).agg(F.min(F.struct("ts", "kafka_offset")).alias("_first"))
+    carry_next = first_kept.select(*keys, F.first("_first").over(
+        per_key.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+    out = kept.withColumn("_lead_in", F.lead("ts").over(inside)).join(carry_next, keys, "left")
+    return out.select("sku_id", F.col("ts").alias("valid_from"), "price",
+                      F.coalesce("_lead_in", F.col("_next.ts")).alias("valid_to"))
