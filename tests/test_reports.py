@@ -12,7 +12,7 @@ NAMES = ["daily_traffic_by_channel", "conversion_funnel_daily", "province_gmv_da
          "page_dwell_daily", "order_lifecycle", "payment_latency_daily", "cancel_rate_daily",
          "cart_to_order_conversion", "order_amount_reconciliation", "refund_reconciliation",
          "user_activity_daily", "refund_reason_daily", "payment_type_daily", "order_detail_enriched",
-         "display_click_through_daily", "page_exit_rate_daily"]
+         "display_click_through_daily", "page_exit_rate_daily", "refund_latency_daily"]
 
 
 @pytest.mark.parametrize("name", NAMES)

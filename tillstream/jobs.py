@@ -368,6 +368,10 @@ def page_exit_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.page_exit_rate_daily(_pages(Tables(spark, source_dir)))
 
 
+def refund_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.refund_latency_daily(Tables(spark, source_dir).db_changes)
+
+
 # Whole-warehouse build -------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -339,3 +339,19 @@ def page_exit_rate_daily(pages: DataFrame) -> DataFrame:
     agg = rows.groupBy("day", "page_id").agg(F.sum("page_views").cast("bigint").alias("page_views"),
                                              F.sum("exits").cast("bigint").alias("exits"))
     return agg.withColumn("exit_rate", F.try_divide(F.col("exits").cast("double"), F.col("page_views")))
+
+
+def refund_latency_daily(db: DataFrame) -> DataFrame:
+    """Per business day of the refund request: requests, requests paid back and
+    seconds from request to the first successful refund payment of its line."""
+    requests = select_changes(db, "order_refund_info", "insert").select(
+        F.col("data")["order_id"].alias("order_id"), F.col("data")["sku_id"].alias("sku_id"),
+        F.col("ts").alias("requested_ts"))
+    pays = (select_changes(db, "refund_payment", "update", where=moves_to("refund_status", "0702"))
+            .groupBy(F.col("data")["order_id"].alias("_o"), F.col("data")["sku_id"].alias("_s"))
+            .agg(F.min("ts").alias("paid_ts")))
+    j = requests.join(pays, (requests["order_id"] == pays["_o"]) & (requests["sku_id"] == pays["_s"]), "left")
+    wait = F.col("paid_ts") - F.col("requested_ts")
+    return j.groupBy(business_date_of_seconds("requested_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count("paid_ts").alias("paid"),
+        F.avg(wait).cast("double").alias("avg_seconds_to_refund"), F.max(wait).alias("max_seconds_to_refund"))

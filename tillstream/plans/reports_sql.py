@@ -245,3 +245,14 @@ SELECT {_bday_ms('ts')} AS day, page_id, count(*) AS page_views,
   CAST(sum(CASE WHEN visit_no > 0 AND next_is_entry_or_none THEN 1 ELSE 0 END) AS BIGINT) AS exits,
   CAST(sum(CASE WHEN visit_no > 0 AND next_is_entry_or_none THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS exit_rate
 FROM p GROUP BY 1, 2"""
+
+REFUND_LATENCY_DAILY_SQL = f"""
+WITH r AS (SELECT data['order_id'] AS order_id, data['sku_id'] AS sku_id, ts AS requested_ts
+           FROM {_CHANGES} a WHERE "table" = 'order_refund_info' AND type = 'insert'),
+p AS (SELECT data['order_id'] AS o, data['sku_id'] AS s, min(ts) AS paid_ts
+      FROM {_CHANGES} b WHERE "table" = 'refund_payment' AND type = 'update' AND data['refund_status'] = '0702'
+        AND old['refund_status'] IS NOT NULL GROUP BY 1, 2)
+SELECT {_bday_s('requested_ts')} AS day, count(*) AS requests, count(paid_ts) AS paid,
+  CAST(avg(paid_ts - requested_ts) AS DOUBLE) AS avg_seconds_to_refund,
+  max(paid_ts - requested_ts) AS max_seconds_to_refund
+FROM r LEFT JOIN p ON p.o = r.order_id AND p.s = r.sku_id GROUP BY 1"""
