@@ -255,3 +255,17 @@ def test_price_history_across_slices_matches_brute_force(spark):
     def key(r):
         return (r[0] or "", r[1])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_topic_round_trip_and_upsert_tombstones(spark, tmp_path):
+    from tillstream.sources.sinks import as_upsert_records, latest_view, write_topic
+    rows = [("1", 10, "a", False), ("1", 12, "b", False), ("2", 5, None, True), ("3", 7, "é ✓", False)]
+    df = spark.createDataFrame(rows, "id string, version bigint, v string, deleted boolean")
+    path = str(tmp_path / "topic")
+    write_topic(df, path)
+    back = spark.read.schema(df.schema).json(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    records = {(r.key, r.value) for r in as_upsert_records(df, ["id"], F.col("deleted")).collect()}
+    assert ('{"id":"2"}', None) in records and len(records) == 4
+    latest = {r.id: r.v for r in latest_view(df, ["id"], ["version"]).collect()}
+    assert latest == {"1": "b", "2": None, "3": "é ✓"}

@@ -26,8 +26,8 @@ def tumble(df: DataFrame, event_ms: str | Column, aggs: Sequence[Column],
     ev = F.col(event_ms) if isinstance(event_ms, str) else event_ms
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     if df.isStreaming:
-        timed = df.withColumn("_event_time", F.timestamp_millis(ev)).withWatermark(
-            "_event_time", watermark or "2 seconds")
+        timed = with_event_time(df.withColumn("_event_ms", ev), "_event_ms", "ms", watermark or "2 seconds",
+                                "_event_time").drop("_event_ms")
         out = (timed.groupBy(F.window("_event_time", f"{size_ms} milliseconds").alias("_w"), *key_cols)
                .agg(*aggs))
         return out.select(F.col("_w.start").alias("stt"), F.col("_w.end").alias("edt"),

@@ -20,7 +20,7 @@ from tillstream.operators.ordered import (
     detect_bounces, first_per_key, first_visit_state, flag_returning, repair_new_flag,
     running_max_before, visits,
 )
-from tillstream.operators.records import keep_first_copy, parse_json, route
+from tillstream.operators.records import flatten, keep_first_copy, parse_json, route
 from tillstream.functions.text import tokenize
 
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
@@ -89,11 +89,9 @@ def error_log(repaired: DataFrame) -> DataFrame:
 
 def _elements(repaired: DataFrame, array: str) -> DataFrame:
     pages = repaired.filter(F.col("start").isNull())
-    return pages.select(*POSITION, "mid", "uid", "is_new",
-                        F.col("page.page_id").alias("page_id"),
-                        F.col("page.last_page_id").alias("last_page_id"),
-                        F.col("page.item").alias("page_item"), "ts",
-                        F.posexplode(array).alias("element", "e"))
+    carry = [*POSITION, "mid", "uid", "is_new", F.col("page.page_id").alias("page_id"),
+             F.col("page.last_page_id").alias("last_page_id"), F.col("page.item").alias("page_item"), "ts"]
+    return flatten(pages, array, carry)
 
 
 def action_log(repaired: DataFrame) -> DataFrame:
