@@ -269,3 +269,24 @@ def test_topic_round_trip_and_upsert_tombstones(spark, tmp_path):
     assert ('{"id":"2"}', None) in records and len(records) == 4
     latest = {r.id: r.v for r in latest_view(df, ["id"], ["version"]).collect()}
     assert latest == {"1": "b", "2": None, "3": "é ✓"}
+
+
+def test_latest_version_stream_holds_then_emits_highest(spark, tmp_path):
+    import time as _time
+    from tillstream.streaming.versions import latest_version_stream
+    # Versions 40 (A), 41 (B), 41 (C), 39 (D) for one key, in that order; one row for another key.
+    rows = [("k", 40, "A"), ("k", 41, "B"), ("k", 41, "C"), ("k", 39, "D"), ("m", 1, "only")]
+    spark.createDataFrame(rows, "id string, version bigint, v string").coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id string, version bigint, v string").parquet(str(tmp_path / "in"))
+    q = (latest_version_stream(stream, "id", ["version"], hold_ms=1_000).writeStream.format("memory")
+         .queryName("held_versions").option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = _time.time() + 60
+        got = {}
+        while _time.time() < deadline and len(got) < 2:
+            _time.sleep(1)
+            got = {r.id: r.v for r in spark.sql("SELECT * FROM held_versions").collect()}
+    finally:
+        q.stop()
+    assert got == {"k": "C", "m": "only"}
