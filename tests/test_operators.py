@@ -290,3 +290,12 @@ def test_latest_version_stream_holds_then_emits_highest(spark, tmp_path):
     finally:
         q.stop()
     assert got == {"k": "C", "m": "only"}
+
+
+def test_object_with_unexpected_field_type_is_a_record(spark):
+    # Values made up for the test: a string where a number is declared, and a real error.
+    df = spark.createDataFrame([('{"ts": "soon", "common": {"mid": "m1"}}',), ('{"ts": 1',)], "value string")
+    got = {r.value: (r.is_record, r.r.common.mid if r.r and r.r.common else None)
+           for r in parse_json(df).collect()}
+    assert got['{"ts": 1'][0] is False
+    assert got['{"ts": "soon", "common": {"mid": "m1"}}'][0] is True

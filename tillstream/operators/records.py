@@ -34,13 +34,17 @@ def parse_json(df: DataFrame, column: str = "value", schema: str = LOG_SCHEMA,
 
     A value is a record when it is a JSON object: cut-off text, the empty
     string, ``null``, arrays, scalars and plain words are not.  The corrupt
-    record column of the parser marks bad syntax, so one pass does both.
+    record column of the typed parse marks bad syntax, so one pass decides
+    almost every value; only flagged values are parsed again without a schema,
+    so that an object whose field has an unexpected type still counts as a
+    record (that field reads as null).
     """
     parsed = F.from_json(F.col(column), f"{schema}, {CORRUPT} string",
                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     out = df.withColumn(alias, parsed)
-    ok = F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull()
-    return out.withColumn("is_record", F.coalesce(ok, F.lit(False)))
+    clean = F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull()
+    is_object = F.from_json(F.col(column), "map<string,string>").isNotNull()
+    return out.withColumn("is_record", F.when(clean, F.lit(True)).otherwise(F.coalesce(is_object, F.lit(False))))
 
 
 def keep_first_copy(df: DataFrame, text: str, order: Sequence[str]) -> DataFrame:
