@@ -1,7 +1,10 @@
 """One entry point per warehouse output, taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the raw inputs as ``<name>.parquet``.  Each job reads
-only the tables it needs and returns a lazy DataFrame; nothing is collected.
+only the tables it needs and returns a lazy DataFrame.  No fact or log row is
+ever collected; planning a job may count a code dictionary or the routing
+config (to decide on a broadcast) and collects the segmentation word list after
+a size check.
 """
 
 from __future__ import annotations
