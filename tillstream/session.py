@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins from runtime
 # sizes (broadcast only when a side is measured small), coalesces small
@@ -39,16 +40,34 @@ def build_session(master: str | None = None, app_name: str = "tillstream",
     return builder.getOrCreate()
 
 
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised stages.
 
-    On a cluster this is ``spark.checkpoint.dir`` as configured for the
-    session.  Only when it is unset (a local run or a test) a private folder
-    is created and registered, so later calls agree on one location.
+    This is ``spark.checkpoint.dir`` as set for the session.  Where it is unset,
+    a single-machine session gets a private folder that stays the same for the
+    session; a cluster gets an error, since its executors could not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tillstream-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context = spark.sparkContext
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        if context.applicationId not in _local_roots:
+            _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="tillstream-")
+        root = _local_roots[context.applicationId]
     return root.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Cuts the lineage: lost executors cost at most a re-read.  Each call writes
+    a new folder, so retries and parallel jobs don't meet.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
