@@ -9,16 +9,21 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
-# Unicode white space, which Python's own \s exceeds by four control characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
+# Unicode white space other than the line feed; Python's \s has four characters more.
+_OTHER_SPACE = "\t\x0b-\r \x85\xa0  -     　"
+_SPACE = "\n" + _OTHER_SPACE
 # A word takes the one space before it along; other white space stands alone.
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_UNUSUAL = re.compile(f"[{_OTHER_SPACE}]")
+# Stands between words that are encoded together; a word that holds it goes alone.
+_MARK = "~"
 # Words kept per process, about 200 bytes each.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_000_000
 
 
 class Encoder:
@@ -30,21 +35,61 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes | None] = {}  # by word, with the space before it
+        self._chunks: dict[str, bytes] = {}
+        mark = self._ids([" " + _MARK])[0]
+        self._mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, known: dict[str, bytes | None], words: Iterable[str], spelled: Callable[[str], str]) -> None:
+        """Add the ids of new words, many of which are encoded as one text."""
+        together, alone = [], []
+        for word in words:
+            (alone if self._mark is None or _MARK in word else together).append(word)
+        for at in range(0, len(together), 512):
+            part = together[at:at + 512]
+            ids = self._ids(["".join([spelled(w) + " " + _MARK for w in part])])[0]
+            ends = np.flatnonzero(ids == self._mark).tolist()
+            if len(ends) != len(part):
+                alone += part
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, ends):
+                known[word] = data[4 * start:4 * end]
+                start = end + 1
+        for word, ids in zip(alone, self._ids([spelled(w) for w in alone])):
+            known[word] = ids.tobytes()
+
+    def _room(self, known: dict, new: set[str], words: Iterable[str]) -> set[str]:
+        if len(known) + len(new) <= CACHED_WORDS:
+            return new
+        known.clear()
+        return set(words)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without any special tokens added."""
-        chunks = _CHUNKS.findall(text)
-        known = self._known
-        if new := [c for c in set(chunks) if c not in known]:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(chunks))
-            for at in range(0, len(new), 4096):
-                part = new[at:at + 4096]
-                for chunk, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, chunks))
+        spaced = text.replace("\n", " \n")
+        if "  " not in spaced and "\n \n" not in spaced and spaced[-1:] not in (" ", "\n"):
+            first, *words = spaced.split(" ")
+            if new := set(words).difference(self._words):
+                new = self._room(self._words, new, words)
+                unusual = {w for w in new if _UNUSUAL.search(w)}
+                self._words.update(dict.fromkeys(unusual))
+                self._learn(self._words, new - unusual, lambda w: w if w[0] == "\n" else " " + w)
+            found = [*map(self._words.__getitem__, words)]
+            if None not in found and not _UNUSUAL.search(first):
+                return self._chunk_ids([first] if first else []) + b"".join(found)
+        return self._chunk_ids(_CHUNKS.findall(text))
+
+    def _chunk_ids(self, chunks: list[str]) -> bytes:
+        """The ids of words and runs of white space, each as it stands in the text."""
+        if new := set(chunks).difference(self._chunks):
+            new = self._room(self._chunks, new, chunks)
+            for chunk, ids in zip(new, self._ids(list(new))):
+                self._chunks[chunk] = ids.tobytes()
+        return b"".join(map(self._chunks.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
