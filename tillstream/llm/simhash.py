@@ -227,10 +227,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RA
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id."""
-    groups = near_duplicates(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, the one with the least id.
+
+    Rows with a null id can't be told apart and all stay.
+    """
+    later = near_duplicates(docs).filter("doc_id > component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
