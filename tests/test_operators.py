@@ -276,8 +276,10 @@ def test_latest_version_stream_holds_then_emits_highest(spark, tmp_path):
     from tillstream.streaming.versions import latest_version_stream
     # Versions 40 (A), 41 (B), 41 (C), 39 (D) for one key, in that order; one row for another key.
     rows = [("k", 40, "A"), ("k", 41, "B"), ("k", 41, "C"), ("k", 39, "D"), ("m", 1, "only")]
-    spark.createDataFrame(rows, "id string, version bigint, v string").coalesce(1).write.parquet(str(tmp_path / "in"))
-    stream = spark.readStream.schema("id string, version bigint, v string").parquet(str(tmp_path / "in"))
+    versions = spark.createDataFrame(rows, "id string, version bigint, v string").withColumn(
+        "version", F.timestamp_seconds("version"))
+    versions.coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(versions.schema).parquet(str(tmp_path / "in"))
     q = (latest_version_stream(stream, "id", ["version"], hold_ms=1_000).writeStream.format("memory")
          .queryName("held_versions").option("checkpointLocation", str(tmp_path / "ckpt"))
          .trigger(processingTime="500 milliseconds").start())
@@ -299,3 +301,58 @@ def test_object_with_unexpected_field_type_is_a_record(spark):
            for r in parse_json(df).collect()}
     assert got['{"ts": 1'][0] is False
     assert got['{"ts": "soon", "common": {"mid": "m1"}}'][0] is True
+
+
+def _change(offset, ts, value, order_status="1001", kind="update"):
+    """A made-up change of row 1 of two tables at a topic offset."""
+    data = {"id": "1", "v": value, "order_status": order_status}
+    return ("shop", "order_info", kind, ts, 7, None, data, {"order_status": "1000"}, 0, offset)
+
+
+CHANGE_SCHEMA = ("database string, table string, type string, ts long, xid long, commit boolean, "
+                 "data map<string,string>, old map<string,string>, kafka_partition int, kafka_offset long")
+
+
+def test_copy_in_a_later_batch_changes_nothing(spark):
+    from tillstream.plans import dims, reports
+    first = spark.createDataFrame([_change(1, 5, "A", "1001", "insert"), _change(2, 5, "B", "1002")], CHANGE_SCHEMA)
+    copy = spark.createDataFrame([_change(3, 5, "A", "1001", "insert")], CHANGE_SCHEMA)
+    merged = dims.merge_snapshot(dims.snapshot_state(first), copy)
+    assert [r.data["v"] for r in dims.snapshot_view(merged).collect()] == ["B"]
+    view = reports.lifecycle_view(reports.merge_lifecycle(reports.lifecycle_state(first), copy))
+    assert [r.final_status for r in view.collect()] == ["1002"]
+
+
+def test_stores_ignore_copies_and_keep_the_last_write(spark, tmp_path):
+    from tillstream.operators.changes import change_digest
+    from tillstream.sources.sinks import DimensionStore, SummaryStore
+    dim = DimensionStore(str(tmp_path / "dim"))
+    for batch, rows in enumerate([[_change(1, 5, "A"), _change(2, 5, "B")], [_change(3, 5, "A")]]):
+        changes = spark.createDataFrame(rows, CHANGE_SCHEMA).withColumn("change", change_digest())
+        dim.write(changes.selectExpr("'t' sink_table", "data['id'] pk", "*"), batch)
+    assert [r.data["v"] for r in dim.read(spark).collect()] == ["B"]
+    summary = SummaryStore(str(tmp_path / "sum"), ["k"])
+    summary.write(spark.createDataFrame([("a", 1)], "k string, n int"), 5)
+    summary.write(spark.createDataFrame([("a", 2)], "k string, n int"), 0)
+    assert [r.n for r in summary.read(spark).collect()] == [2]
+
+
+def test_only_single_json_objects_are_records(spark):
+    values = ['{"ts":5}', ' {"ts":5} ', '{"ts":5} xyz', '{"ts":5}{"ts":6}', '{"ts":5},{"ts":6}', "{'ts':5}", '{"ts":NaN}']
+    got = {r.value: r.is_record for r in parse_json(spark.createDataFrame([(v,) for v in values], "value string")).collect()}
+    assert [got[v] for v in values] == [True, True, False, False, False, False, False]
+
+
+def test_new_visitor_repair_takes_records_without_time():
+    import pandas as pd
+    from tillstream.streaming.logs import _repair_device
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    rows = pd.DataFrame({"ts": [None, 90_000_000.0, 1.0], "kafka_partition": 0, "kafka_offset": [1, 2, 3], "is_new": "1"})
+    out = pd.concat(_repair_device(("d",), iter([rows]), State())).sort_values("kafka_offset")
+    assert out["is_new"].tolist() == ["1", "0", "1"]

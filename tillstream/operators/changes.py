@@ -32,6 +32,11 @@ def distinct_changes(df: DataFrame) -> DataFrame:
             .drop("_data_key", "_old_key"))
 
 
+def change_digest() -> Column:
+    """A hash of every column but the offset: equal for a change and its re-sent copies."""
+    return F.xxhash64(*ENVELOPE, F.to_json("data"), F.to_json("old"))
+
+
 def select_changes(df: DataFrame, table: str | Iterable[str] | None = None,
                    types: str | Iterable[str] | None = None, where: Column | None = None,
                    distinct: bool = True) -> DataFrame:

@@ -15,24 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Lookup tables keyed by a handful of codes would put all rows of one code in
-# one task if they were shuffled; they are broadcast when a count proves them
-# small, and joined by shuffle (with AQE skew splitting) otherwise.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.isStreaming:
-        return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def decode(df: DataFrame, dictionary: DataFrame, code: Column | str, name: str) -> DataFrame:
     """Inner lookup of a code's dictionary name; unknown codes drop the row."""
     code_col = F.col(code) if isinstance(code, str) else code
-    dic = bounded_broadcast(dictionary.select(F.col("dic_code").alias(f"_{name}_code"),
-                                              F.col("dic_name").alias(name)))
+    dic = dictionary.select(F.col("dic_code").alias(f"_{name}_code"), F.col("dic_name").alias(name))
     return (df.join(dic, code_col == F.col(f"_{name}_code"), "inner")
             .drop(f"_{name}_code"))
 

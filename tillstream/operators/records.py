@@ -32,19 +32,19 @@ def parse_json(df: DataFrame, column: str = "value", schema: str = LOG_SCHEMA,
                alias: str = "r") -> DataFrame:
     """Parse JSON text into a typed struct ``alias`` plus a ``is_record`` flag.
 
-    A value is a record when it is a JSON object: cut-off text, the empty
-    string, ``null``, arrays, scalars and plain words are not.  The corrupt
-    record column of the typed parse marks bad syntax, so one pass decides
-    almost every value; only flagged values are parsed again without a schema,
-    so that an object whose field has an unexpected type still counts as a
-    record (that field reads as null).
+    A value is a record when it is exactly one JSON object: cut-off text, the
+    empty string, ``null``, arrays, scalars, plain words, single-quoted names,
+    ``NaN`` and anything after the object's end are not.  Spark's parser stops at
+    the end of the first object, so the value is checked as the only element of
+    an array.  An object whose field has an unexpected type still counts as a
+    record; that field reads as null.
     """
     parsed = F.from_json(F.col(column), f"{schema}, {CORRUPT} string",
                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    out = df.withColumn(alias, parsed)
-    clean = F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull()
-    is_object = F.from_json(F.col(column), "map<string,string>").isNotNull()
-    return out.withColumn("is_record", F.when(clean, F.lit(True)).otherwise(F.coalesce(is_object, F.lit(False))))
+    alone = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    is_record = (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull()
+    return df.withColumn(alias, parsed).withColumn("is_record", F.coalesce(is_record, F.lit(False)))
 
 
 def keep_first_copy(df: DataFrame, text: str, order: Sequence[str]) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import to_decimal
-from tillstream.operators.changes import ENVELOPE, distinct_changes, select_changes
+from tillstream.operators.changes import ENVELOPE, change_digest, distinct_changes, select_changes
 from tillstream.operators.lookups import enrich
 from tillstream.operators.ordered import latest_per_key
-from tillstream.operators.routing import current_config, route_by_config
+from tillstream.operators.routing import configured_tables, current_config, route_by_config
 
 ROUTED_TYPES = ["insert", "update", "delete", "bootstrap-insert"]
 MARKERS = ["bootstrap-start", "bootstrap-complete"]
@@ -32,8 +32,13 @@ def routing_config_current(config_changes: DataFrame) -> DataFrame:
 
 
 def dimension_sink(changes: DataFrame, config_changes: DataFrame) -> DataFrame:
-    """One row per (sink_table, pk): the last routed change's trimmed data."""
-    routed = route_by_config(select_changes(changes, types=ROUTED_TYPES), config_changes)
+    """One row per (sink_table, pk): the last routed change's trimmed data.
+
+    Tables without a routing config are left out before copies are collapsed, so
+    the large business tables aren't shuffled.
+    """
+    wanted = changes.join(configured_tables(config_changes), changes["table"] == F.col("source_table"), "left_semi")
+    routed = route_by_config(select_changes(wanted, types=ROUTED_TYPES), config_changes)
     rows = routed.select("sink_table", "pk", "ts", "kafka_partition", "kafka_offset", F.col("sink_data").alias("data"))
     last = latest_per_key(rows, ["sink_table", "pk"], ["ts", "kafka_partition", "kafka_offset"])
     return last.select("sink_table", "pk", "data")
@@ -69,26 +74,42 @@ def province_names(dims: DataFrame) -> DataFrame:
 
 def source_table_snapshot(db: DataFrame) -> DataFrame:
     """Current state of every business table replayed from its changes."""
-    return snapshot_view(snapshot_state(db))
+    rows = distinct_changes(db).select("table", F.col("data")["id"].alias("id"), "type", "data",
+                                       "kafka_partition", "kafka_offset")
+    return snapshot_view(latest_per_key(rows, ["table", "id"], ["kafka_partition", "kafka_offset"]))
 
 
 def snapshot_state(db: DataFrame) -> DataFrame:
-    """Stored snapshot rows with the topic position of their last change (deletes kept)."""
-    rows = distinct_changes(db).select("table", F.col("data")["id"].alias("id"), "type", "data",
-                                       "kafka_partition", "kafka_offset")
-    return latest_per_key(rows, ["table", "id"], ["kafka_partition", "kafka_offset"])
+    """Stored snapshot: one row per change, with ``type`` and ``data`` only for the latest of each id.
+
+    The older changes keep their hash and first topic position, by which a copy
+    that is sent again later is recognised.
+    """
+    return _current(db.select("table", F.col("data")["id"].alias("id"), change_digest().alias("change"),
+                              "kafka_partition", "kafka_offset", "type", "data"))
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    place = ["kafka_partition", "kafka_offset"]
+    once = rows.groupBy("table", "id", "change", "kafka_partition").agg(
+        F.min("kafka_offset").alias("kafka_offset"),
+        F.first(F.when(F.col("type").isNotNull(), F.struct("type", "data")), ignorenulls=True).alias("row"))
+    newest = once.filter("row is not null").groupBy("table", "id").agg(F.max(F.struct(*place)).alias("newest"))
+    newest = newest.select(F.col("table").alias("_table"), F.col("id").alias("_id"), "newest")
+    row = F.when(F.col("newest") == F.struct(*place), F.col("row"))
+    return (once.join(newest, F.col("table").eqNullSafe(F.col("_table")) & F.col("id").eqNullSafe(F.col("_id")), "left")
+            .select("table", "id", "change", *place, row["type"].alias("type"), row["data"].alias("data")))
 
 
 def merge_snapshot(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a batch of changes into stored snapshot state.
+    """Merge a batch of changes into a stored snapshot.
 
-    The newest change per (table, id) by topic position wins, so merging a
-    change twice, or merging batches in any split, gives the same state.
-    Deletes stay in the state as the row's last change and are hidden by
+    The newest change per (table, id) by first topic position wins.  Merging a
+    change again, whether the same row or a copy at a new offset, leaves the
+    snapshot as it is.  Deletes stay as the row's last change and are hidden by
     ``snapshot_view``.
     """
-    return latest_per_key(stored.unionByName(snapshot_state(changes)), ["table", "id"],
-                          ["kafka_partition", "kafka_offset"])
+    return _current(stored.unionByName(snapshot_state(changes)))
 
 
 def snapshot_view(state: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import business_date, business_date_of_seconds, local_text_to_date
 from tillstream.functions.values import amount, to_decimal, to_long
-from tillstream.operators.changes import moves_to, select_changes
+from tillstream.operators.changes import change_digest, moves_to, select_changes
 from tillstream.operators.lookups import enrich, interval_join
 from tillstream.operators.ordered import visits
 
@@ -177,7 +177,7 @@ def order_lifecycle(db: DataFrame) -> DataFrame:
 
 def lifecycle_state(db: DataFrame) -> DataFrame:
     """Mergeable per-order state: insert fields, first milestone times and the
-    position-stamped last status."""
+    status steps, by which a change sent again later is recognised."""
     changes = select_changes(db, "order_info")
     ins = F.col("type") == "insert"
     return changes.groupBy(F.col("data")["id"].alias("order_id")).agg(
@@ -186,7 +186,8 @@ def lifecycle_state(db: DataFrame) -> DataFrame:
                           F.col("ts").alias("created_ts")),
                  F.when(ins, F.struct("kafka_partition", "kafka_offset"))).alias("insert"),
         *[F.min(F.when(moves_to("order_status", code), F.col("ts"))).alias(name) for code, name in ORDER_MILESTONES],
-        F.max(F.struct("kafka_partition", "kafka_offset", F.col("data")["order_status"].alias("status"))).alias("last"))
+        F.collect_set(F.struct("kafka_partition", "kafka_offset", F.col("data")["order_status"].alias("status"),
+                               change_digest().alias("change"))).alias("steps"))
 
 
 def merge_lifecycle(stored: DataFrame, db: DataFrame) -> DataFrame:
@@ -194,13 +195,16 @@ def merge_lifecycle(stored: DataFrame, db: DataFrame) -> DataFrame:
     both = stored.unionByName(lifecycle_state(db))
     return both.groupBy("order_id").agg(
         F.max_by("insert", F.when(F.col("insert").isNotNull(), F.lit(1))).alias("insert"),
-        *[F.min(n).alias(n) for _, n in ORDER_MILESTONES], F.max("last").alias("last"))
+        *[F.min(n).alias(n) for _, n in ORDER_MILESTONES], F.array_distinct(F.flatten(F.collect_list("steps"))).alias("steps"))
 
 
 def lifecycle_view(state: DataFrame) -> DataFrame:
+    # A copy is a step whose change also stands at an earlier offset.
+    first = F.filter("steps", lambda s: ~F.exists("steps", lambda o: (o["change"] == s["change"]) & (
+        o["kafka_offset"] < s["kafka_offset"])))
     return state.filter(F.col("insert").isNotNull()).select(
         "order_id", "insert.user_id", "insert.province_id", "insert.order_amount", "insert.created_ts",
-        *[n for _, n in ORDER_MILESTONES], F.col("last.status").alias("final_status"))
+        *[n for _, n in ORDER_MILESTONES], F.array_max(first)["status"].alias("final_status"))
 
 
 def payment_latency_daily(lifecycle: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ for that write, and readers resolve versions.
 
 ``SummaryStore`` keeps window summaries.  Each write (a batch job run or a
 streaming micro-batch) lands in ``batch=<id>/attempt=<uuid>``; the readable
-summary is the newest row per window and key, so re-running a batch id
-writes an identical attempt and leaves the summary unchanged.
+summary is the row written last per window and key, whichever job wrote it, so
+re-running a batch id writes an identical attempt and leaves the summary unchanged.
 
 ``write_topic`` appends rows as JSON text, ``write_table`` writes one
 output of a run, and ``latest_view`` reads a keyed changelog as its latest
@@ -69,15 +69,16 @@ class SummaryStore:
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.parquet(self.path)
         columns = [c for c in rows.columns if c not in ("batch", "attempt", "ts")]
-        latest = latest_per_key(rows, self.keys, ["batch", "ts", "attempt"])
+        latest = latest_per_key(rows, self.keys, ["ts", "batch", "attempt"])
         return latest.select(*columns)
 
 
 class DimensionStore:
     """Dimension rows keyed by (sink_table, pk); the last change by topic order wins.
 
-    Each write lands in its own ``batch=<id>/attempt=<uuid>`` folder, so a
-    replayed micro-batch adds identical rows and the view does not change.
+    Each write lands in its own ``batch=<id>/attempt=<uuid>`` folder.  Rows carry
+    the ``change`` hash of their topic row: a change stored more than once, by a
+    replayed micro-batch or a copy at a new offset, counts at its first offset.
     """
 
     ORDER = ["ts", "kafka_partition", "kafka_offset"]
@@ -87,9 +88,11 @@ class DimensionStore:
 
     def write(self, routed: DataFrame, batch_id: int) -> str:
         target = f"{self.path}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
-        routed.select("sink_table", "pk", "data", *self.ORDER).write.mode("errorifexists").parquet(target)
+        routed.select("sink_table", "pk", "data", "change", *self.ORDER).write.mode("errorifexists").parquet(target)
         return target
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.parquet(self.path).drop("batch", "attempt")
-        return latest_per_key(rows, ["sink_table", "pk"], self.ORDER).select("sink_table", "pk", "data")
+        once = rows.groupBy("sink_table", "pk", "change", "ts", "kafka_partition").agg(
+            F.min("kafka_offset").alias("kafka_offset"), F.first("data").alias("data"))
+        return latest_per_key(once, ["sink_table", "pk"], self.ORDER).select("sink_table", "pk", "data")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.operators.changes import change_digest
 from tillstream.operators.routing import route_by_config
 from tillstream.plans.dims import ROUTED_TYPES
 from tillstream.sources.sinks import DimensionStore
@@ -24,9 +25,9 @@ def start_dimension_sink(changes: DataFrame, config: Callable[[], DataFrame], st
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """``config`` returns the routing-config change records when called."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("type").isin(ROUTED_TYPES))
+        rows = batch.filter(F.col("type").isin(ROUTED_TYPES)).withColumn("change", change_digest())
         routed = route_by_config(rows, config()).select(
-            "sink_table", "pk", F.col("sink_data").alias("data"), "ts", "kafka_partition", "kafka_offset")
+            "sink_table", "pk", F.col("sink_data").alias("data"), "change", "ts", "kafka_partition", "kafka_offset")
         store.write(routed, batch_id)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

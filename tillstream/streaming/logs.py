@@ -44,12 +44,13 @@ def _repair_device(key, batches, state):
     for pdf in batches:
         pdf = pdf.sort_values(["ts", "kafka_partition", "kafka_offset"], kind="stable")
         days = (pdf["ts"] + OFFSET_MS) // DAY_MS
-        if first_day is None and len(pdf):
-            head = pdf.iloc[0]
+        timed = pdf[pdf["ts"].notna()]  # a record without a time passes unchanged
+        if first_day is None and len(timed):
+            head = timed.iloc[0]
             first_ts = int(head["ts"])
             day0 = (first_ts + OFFSET_MS) // DAY_MS
             first_day = day0 if head["is_new"] == "1" else day0 - 1
-        demote = (pdf["is_new"] == "1") & (days != first_day)
+        demote = (pdf["is_new"] == "1") & days.notna() & (days != first_day)
         pdf = pdf.assign(is_new=pdf["is_new"].where(~demote, "0"))
         records += len(pdf)
         yield pdf
