@@ -48,12 +48,14 @@ def threads(links: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``parent``, ``root`` and ``depth`` of every answering message."""
     state = stored(links.select("conv_id", "turn", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"),
                                 F.lit(False).alias("ended")), "threads")
-    while state.filter("not ended").limit(1).count():
+    while (climbing := state.filter("not ended")).limit(1).count():
         further = state.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"),
                                F.col("depth").alias("more"))
-        state = stored(state.join(further, ["conv_id", "root"], "left").select(
+        climbed = climbing.join(further, ["conv_id", "root"], "left").select(
             "conv_id", "turn", "parent", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNull().alias("ended")), "threads")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNull().alias("ended"))
+        # Messages whose thread's beginning is known aren't joined again.
+        state = stored(state.filter("ended").union(climbed), "threads")
     return state.drop("ended")
 
 
