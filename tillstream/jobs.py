@@ -2,16 +2,15 @@
 
 ``source_dir`` holds the raw inputs as ``<name>.parquet``.  Each job reads
 only the tables it needs and returns a lazy DataFrame.  No fact or log row is
-ever collected; planning a job may count a code dictionary or the routing
-config (to decide on a broadcast) and collects the segmentation word list after
-a size check.
+ever collected; planning the keyword jobs reads the lengths that occur in the
+segmentation dictionary.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import dims, facts, logs, reports, summaries
+from tillstream.plans import customers, dims, facts, logs, reports, summaries
 from tillstream.sources.tables import Tables
 
 
@@ -23,6 +22,11 @@ def _pages(t: Tables) -> DataFrame:
     return logs.page_rows(_repaired(t))
 
 
+def _visitors(recs: DataFrame, state: DataFrame) -> DataFrame:
+    """Daily unique visitors; the flag is repaired on these few rows only."""
+    return logs.repaired_records(logs.unique_visitor_detail(logs.page_rows(recs)), state)
+
+
 # Behaviour log -----------------------------------------------------------
 
 def log_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +73,9 @@ def device_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unique_visitor_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each device's first entry page of each business day."""
-    return logs.unique_visitor_detail(_pages(Tables(spark, source_dir)))
+    recs = logs.records(Tables(spark, source_dir).app_log)
+    return _visitors(recs, logs.device_first_visit(recs)).select("mid", "visit_date", *[
+        c for c in logs.PAGE_LOG_COLUMNS if c != "mid"])
 
 
 def user_jump_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,8 +255,10 @@ def search_keyword_window(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def traffic_channel_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visitors, visits, views, time and bounces per window and channel keys."""
-    pages = _pages(Tables(spark, source_dir))
-    return summaries.traffic_channel_window(pages, logs.unique_visitor_detail(pages), logs.user_jump_detail(pages))
+    recs = logs.records(Tables(spark, source_dir).app_log)
+    state = logs.device_first_visit(recs)
+    pages = logs.page_rows(logs.repaired_records(recs, state))
+    return summaries.traffic_channel_window(logs.pages_with_bounces(pages), _visitors(recs, state))
 
 
 def home_detail_uv_window(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -447,6 +455,24 @@ def refund_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.refund_latency_daily(Tables(spark, source_dir).db_changes)
 
 
+# Customers -------------------------------------------------------------------
+
+def channel_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders and revenue per channel the buyer last used before ordering."""
+    t = Tables(spark, source_dir)
+    return customers.channel_revenue_daily(reports.order_lifecycle(t.db_changes), logs.page_rows(logs.records(t.app_log)))
+
+
+def user_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How recently, how often and for how much each user paid, scored 1 to 5."""
+    return customers.user_value_scores(order_lifecycle(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every buyer, by the buyers they share with ordered ones."""
+    return customers.product_recommendations(order_detail(spark, source_dir))
+
+
 # Whole-warehouse build -------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,17 +75,18 @@ def _slices(df: DataFrame, ts: str, slice_ms: int, overlap_ms: int) -> DataFrame
     """Assign each row to its time slice and copy the first ``overlap_ms`` of a
     slice into the previous one as look-ahead rows (``_own`` false)."""
     sl = F.floor(F.col(ts) / F.lit(slice_ms))
-    own = df.withColumn("_slice", sl).withColumn("_own", F.lit(True))
-    ahead = (df.filter(F.pmod(F.col(ts), F.lit(slice_ms)) < overlap_ms)
-             .withColumn("_slice", sl - 1).withColumn("_own", F.lit(False)))
-    return own.unionByName(ahead)
+    own = F.struct(sl.alias("_slice"), F.lit(True).alias("_own"))
+    ahead = F.struct((sl - 1).alias("_slice"), F.lit(False).alias("_own"))
+    places = F.when(F.pmod(F.col(ts), F.lit(slice_ms)) < overlap_ms, F.array(own, ahead)).otherwise(F.array(own))
+    return df.select("*", F.inline(places))
 
 
-def detect_bounces(pages: DataFrame, key: str = "mid", ts: str = "ts",
-                   tie: Sequence[str] = ("kafka_partition", "kafka_offset"),
-                   is_entry: Column | None = None, within_ms: int = 15_000,
-                   slice_ms: int = 300_000) -> DataFrame:
-    """Entry rows whose key's next row is an entry, absent, or ``within_ms`` or more later.
+def flag_bounces(pages: DataFrame, key: str = "mid", ts: str = "ts",
+                 tie: Sequence[str] = ("kafka_partition", "kafka_offset"),
+                 is_entry: Column | None = None, within_ms: int = 15_000,
+                 slice_ms: int = 300_000, alias: str = "is_bounce") -> DataFrame:
+    """All rows, flagged when an entry row's next row of the key is an entry,
+    absent, or ``within_ms`` or more later.
 
     A row's successor only matters when it is closer than ``within_ms``, so
     each key is cut into ``slice_ms`` slices that also see the first
@@ -99,9 +100,14 @@ def detect_bounces(pages: DataFrame, key: str = "mid", ts: str = "ts",
     w = Window.partitionBy(key, "_slice").orderBy(ts, *tie)
     nxt = F.lead(F.struct(F.col(ts).alias("t"), F.col("_entry").alias("e"))).over(w)
     flagged = sliced.withColumn("_next", nxt)
-    bounce = (F.col("_own") & F.col("_entry")
-              & (F.col("_next").isNull() | ((F.col("_next.t") - F.col(ts)) >= within_ms) | F.col("_next.e")))
-    return flagged.filter(bounce).select(*cols)
+    bounce = F.col("_entry") & (F.col("_next").isNull() | ((F.col("_next.t") - F.col(ts)) >= within_ms)
+                                | F.col("_next.e"))
+    return flagged.filter("_own").select(*cols, F.coalesce(bounce, F.lit(False)).alias(alias))
+
+
+def detect_bounces(pages: DataFrame, *args, **kwargs) -> DataFrame:
+    """The rows that ``flag_bounces`` flags, with their own columns."""
+    return flag_bounces(pages, *args, **kwargs, alias="_bounce").filter("_bounce").drop("_bounce")
 
 
 def flag_first_ever(daily: DataFrame, key: str, day: str, alias: str = "is_first_day") -> DataFrame:

@@ -47,16 +47,17 @@ def parse_json(df: DataFrame, column: str = "value", schema: str = LOG_SCHEMA,
     return df.withColumn(alias, parsed).withColumn("is_record", F.coalesce(is_record, F.lit(False)))
 
 
-def keep_first_copy(df: DataFrame, text: str, order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``text``: the earliest by ``order``, plus copy count.
+def keep_first_copy(df: DataFrame, text: str, order: Sequence[str], carry: dict[str, Column]) -> DataFrame:
+    """One row per distinct ``text``: its earliest ``order`` values and ``carry``.
 
-    Equal texts are compared byte for byte.  The aggregate is partial, so a
-    text sent many times is reduced inside each task before the shuffle.
+    ``carry`` holds expressions that follow from the text alone, so any copy's
+    values will do.  Rows are grouped by the text's SHA-256 digest: the text
+    itself is never shuffled, and carried columns nobody reads are pruned.  The
+    aggregate is partial, so a text sent many times is reduced inside each task.
     """
-    rest = [c for c in df.columns if c not in order and c != text]
-    picked = df.groupBy(text).agg(F.min(F.struct(*order, *rest)).alias("_first"),
-                                  F.count(F.lit(1)).alias("copies"))
-    return picked.select(text, *[F.col(f"_first.{c}").alias(c) for c in order + rest], "copies")
+    picked = df.groupBy(F.unhex(F.sha2(text, 256)).alias("_digest")).agg(
+        F.min(F.struct(*order)).alias("_first"), *[F.first(c).alias(n) for n, c in carry.items()])
+    return picked.select(*[F.col(f"_first.{c}").alias(c) for c in order], *carry)
 
 
 def flatten(df: DataFrame, array: str, carry: Sequence[str | Column], element: str = "e",

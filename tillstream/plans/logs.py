@@ -2,25 +2,24 @@
 start, page, action, display and error details, plus the traffic details
 built on page rows (daily visitors, bounces, visits, logins, late records).
 
-Plan shape: the raw value text is de-duplicated first (one partial
-aggregate keyed by the text, before any parsing, so the shuffle carries only
-the text and its position); kept values are parsed once with the declared
-schema; the per-device first-visit state is a second partial aggregate that
-is joined back by ``mid``.
+Plan shape: each value is parsed once with the declared schema; copies are
+collapsed by a partial aggregate on a digest of the text, which carries only the
+fields a job reads; the per-device first-visit state is a second partial
+aggregate that is joined back by ``mid``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import business_date
 from tillstream.operators.lookups import interval_join
 from tillstream.operators.ordered import (
-    detect_bounces, first_per_key, first_visit_state, flag_returning, repair_new_flag,
+    detect_bounces, first_per_key, first_visit_state, flag_bounces, flag_returning, repair_new_flag,
     running_max_before, visits,
 )
-from tillstream.operators.records import flatten, keep_first_copy, parse_json, route
+from tillstream.operators.records import flatten, keep_first_copy, parse_json
 from tillstream.functions.text import tokenize
 
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
@@ -32,26 +31,24 @@ START = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 PAGE_LOG_COLUMNS = POSITION + COMMON + PAGE + ["ts"]
 
 
-def first_copies(app_log: DataFrame) -> DataFrame:
-    """One row per distinct value text at its earliest arrival, with copy count."""
-    return keep_first_copy(app_log.select("value", *ARRIVAL), "value", ARRIVAL)
-
-
 def records(app_log: DataFrame) -> DataFrame:
     """Kept records: values that are JSON objects, first copy only, flattened.
 
     Columns: position, ``kafka_ts``, the ``common`` fields, ``ts`` and the
     ``page``, ``start``, ``err``, ``actions`` and ``displays`` parts.
     """
-    return flatten_records(parse_json(first_copies(app_log)).filter("is_record"))
+    parsed = parse_json(app_log.select("value", *ARRIVAL)).filter("is_record")
+    return keep_first_copy(parsed, "value", ARRIVAL, _record_fields())
+
+
+def _record_fields() -> dict[str, Column]:
+    return ({c: F.col(f"r.common.{c}") for c in COMMON} | {"ts": F.col("r.ts")}
+            | {part: F.col(f"r.{part}") for part in ("page", "start", "err", "actions", "displays")})
 
 
 def flatten_records(parsed: DataFrame) -> DataFrame:
     """Top-level columns of parsed records (``r`` struct plus topic position)."""
-    return parsed.select(*ARRIVAL, *[F.col(f"r.common.{c}").alias(c) for c in COMMON],
-                         F.col("r.ts").alias("ts"), F.col("r.page").alias("page"),
-                         F.col("r.start").alias("start"), F.col("r.err").alias("err"),
-                         F.col("r.actions").alias("actions"), F.col("r.displays").alias("displays"))
+    return parsed.select(*ARRIVAL, *[c.alias(n) for n, c in _record_fields().items()])
 
 
 def device_first_visit(recs: DataFrame) -> DataFrame:
@@ -59,9 +56,10 @@ def device_first_visit(recs: DataFrame) -> DataFrame:
     return first_visit_state(recs, "mid", "ts", POSITION, "is_new")
 
 
-def repaired_records(recs: DataFrame) -> DataFrame:
-    """Kept records with the new-visitor flag repaired over each device's records."""
-    return repair_new_flag(recs, "mid", "ts", POSITION, "is_new")
+def repaired_records(recs: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Kept records with the new-visitor flag repaired over each device's records
+    (``state``: the devices' first visits, where ``recs`` are not all of them)."""
+    return repair_new_flag(recs, "mid", "ts", POSITION, "is_new", state)
 
 
 def page_rows(repaired: DataFrame) -> DataFrame:
@@ -116,21 +114,23 @@ def split_outputs(repaired: DataFrame) -> dict[str, DataFrame]:
 
 
 def log_split(repaired: DataFrame) -> DataFrame:
-    """All split rows in one frame: which output, position and array element."""
-    parts = route(repaired, {"start": F.col("start").isNotNull(), "page": F.col("start").isNull(),
-                             "error": F.col("err").isNotNull()})
-    base = ["kafka_partition", "kafka_offset"]
-    tail = ["mid", "is_new", "ts"]
-    rows = [parts["start"].select(F.lit("start").alias("output"), *base, F.lit(None).cast("int").alias("element"), *tail),
-            parts["page"].select(F.lit("page").alias("output"), *base, F.lit(None).cast("int").alias("element"), *tail),
-            parts["error"].select(F.lit("error").alias("output"), *base, F.lit(None).cast("int").alias("element"), *tail)]
-    for name, array in (("action", "actions"), ("display", "displays")):
-        rows.append(parts["page"].select(F.lit(name).alias("output"), *base,
-                                         F.posexplode(array).alias("element", "_e"), *tail).drop("_e"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """All split rows in one frame: which output, position and array element.
+
+    Each record lists its own output rows, so all outputs come from one pass.
+    """
+    def rows(name: str, array: str | None = None) -> Column:
+        def row(i: Column) -> Column:
+            return F.struct(F.lit(name).alias("output"), i.cast("int").alias("element"))
+        if array is None:
+            return F.array(row(F.lit(None)))
+        return F.coalesce(F.transform(array, lambda _, i: row(i)), F.array().cast(
+            "array<struct<output:string,element:int>>"))
+
+    main = F.when(F.col("start").isNotNull(), rows("start")).otherwise(
+        F.concat(rows("page"), rows("action", "actions"), rows("display", "displays")))
+    every = F.when(F.col("err").isNotNull(), F.concat(main, rows("error"))).otherwise(main)
+    out = repaired.select(*POSITION, "mid", "is_new", "ts", F.inline(every))
+    return out.select("output", *POSITION, "element", "mid", "is_new", "ts")
 
 
 def log_dirty_records(app_log: DataFrame, recs: DataFrame) -> DataFrame:
@@ -159,6 +159,11 @@ def user_jump_detail(pages: DataFrame, within_ms: int = 15_000) -> DataFrame:
     return detect_bounces(pages.select(*PAGE_LOG_COLUMNS), "mid", "ts", POSITION, within_ms=within_ms)
 
 
+def pages_with_bounces(pages: DataFrame, within_ms: int = 15_000) -> DataFrame:
+    """All page rows with ``is_bounce`` true on the rows of ``user_jump_detail``."""
+    return flag_bounces(pages.select(*PAGE_LOG_COLUMNS), "mid", "ts", POSITION, within_ms=within_ms)
+
+
 def visit_summary(pages: DataFrame, within_ms: int = 15_000) -> DataFrame:
     """One row per visit: an entry page and the pages after it until the next entry."""
     tagged = visits(pages.select(*PAGE_LOG_COLUMNS), "mid", "ts", POSITION, carry=["page_id"])

@@ -28,17 +28,17 @@ def search_keyword_window(tokens: DataFrame) -> DataFrame:
     return out.select("stt", "edt", F.lit("SEARCH").alias("source"), "keyword", "keyword_count")
 
 
-def traffic_channel_window(pages: DataFrame, visitors: DataFrame, bounces: DataFrame) -> DataFrame:
+def traffic_channel_window(pages: DataFrame, visitors: DataFrame) -> DataFrame:
     """Visitors, visits, page views, time on page and bounces by version,
-    channel, province and new-visitor flag."""
+    channel, province and new-visitor flag; ``pages`` carry ``is_bounce``."""
     keys = ["vc", "ch", "ar", "is_new"]
     one = F.lit(1).cast("bigint")
     pv = pages.select(*keys, "ts", one.alias("pv_ct"), F.coalesce("during_time", F.lit(0)).alias("dur_sum"),
-                      F.col("last_page_id").isNull().cast("bigint").alias("sv_ct"))
+                      F.col("last_page_id").isNull().cast("bigint").alias("sv_ct"),
+                      F.col("is_bounce").cast("bigint").alias("uj_ct"))
     uv = visitors.select(*keys, "ts", one.alias("uv_ct"))
-    uj = bounces.select(*keys, "ts", one.alias("uj_ct"))
     measures = ["uv_ct", "sv_ct", "pv_ct", "dur_sum", "uj_ct"]
-    rows = union_measures(pv, uv, uj, measures=measures)
+    rows = union_measures(pv, uv, measures=measures)
     out = tumble(rows, "ts", [F.sum(m).cast("bigint").alias(m) for m in measures], keys)
     return out.select("stt", "edt", *keys, *measures)
 

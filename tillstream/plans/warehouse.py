@@ -110,7 +110,7 @@ def build(spark: SparkSession, source_dir: str, output_root: str, parallel_jobs:
     summary_frames = {
         "search_keyword_window": summaries.search_keyword_window(tokens),
         "traffic_channel_window": summaries.traffic_channel_window(
-            d["page_log"], d["unique_visitor_detail"], d["user_jump_detail"]),
+            logs.pages_with_bounces(d["page_log"]), d["unique_visitor_detail"]),
         "home_detail_uv_window": summaries.home_detail_uv_window(d["page_log"]),
         "user_login_window": summaries.user_login_window(logins),
         "user_register_window": summaries.user_register_window(d["user_register_detail"]),
