@@ -22,9 +22,9 @@ def _pages(t: Tables) -> DataFrame:
     return logs.page_rows(_repaired(t))
 
 
-def _visitors(recs: DataFrame, state: DataFrame) -> DataFrame:
-    """Daily unique visitors; the flag is repaired on these few rows only."""
-    return logs.repaired_records(logs.unique_visitor_detail(logs.page_rows(recs)), state)
+def _views(t: Tables) -> DataFrame:
+    """Page rows with the app's own new-visitor claim, for jobs that don't read the flag."""
+    return logs.page_rows(logs.records(t.app_log))
 
 
 # Behaviour log -----------------------------------------------------------
@@ -74,8 +74,7 @@ def device_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
 def unique_visitor_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each device's first entry page of each business day."""
     recs = logs.records(Tables(spark, source_dir).app_log)
-    return _visitors(recs, logs.device_first_visit(recs)).select("mid", "visit_date", *[
-        c for c in logs.PAGE_LOG_COLUMNS if c != "mid"])
+    return logs.repaired_visitors(recs, logs.device_first_visit(recs))
 
 
 def user_jump_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,29 +84,29 @@ def user_jump_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per visit: entry page and the pages up to the next entry."""
-    return logs.visit_summary(_pages(Tables(spark, source_dir)))
+    return logs.visit_summary(_views(Tables(spark, source_dir)))
 
 
 def late_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page records a 10-second window stream with a 2 s watermark would drop."""
-    return logs.late_page_records(_pages(Tables(spark, source_dir)))
+    return logs.late_page_records(_views(Tables(spark, source_dir)))
 
 
 def user_login_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """First login per user and business day, with the returning flag."""
-    return logs.user_login_detail(_pages(Tables(spark, source_dir)))
+    return logs.user_login_detail(_views(Tables(spark, source_dir)))
 
 
 def keyword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of the keywords typed on the search page."""
     t = Tables(spark, source_dir)
-    return logs.keyword_tokens(_pages(t), t.segment_dict)
+    return logs.keyword_tokens(_views(t), t.segment_dict)
 
 
 def display_action_interval_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product actions matched to displays of the same product and device within 2 s."""
-    rep = _repaired(Tables(spark, source_dir))
-    return logs.display_action_interval_join(logs.action_log(rep), logs.display_log(rep))
+    recs = logs.records(Tables(spark, source_dir).app_log)
+    return logs.display_action_interval_join(logs.action_log(recs), logs.display_log(recs))
 
 
 def log_quality_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,12 +257,12 @@ def traffic_channel_window(spark: SparkSession, source_dir: str) -> DataFrame:
     recs = logs.records(Tables(spark, source_dir).app_log)
     state = logs.device_first_visit(recs)
     pages = logs.page_rows(logs.repaired_records(recs, state))
-    return summaries.traffic_channel_window(logs.pages_with_bounces(pages), _visitors(recs, state))
+    return summaries.traffic_channel_window(logs.pages_with_bounces(pages), logs.repaired_visitors(recs, state))
 
 
 def home_detail_uv_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily home and product-detail visitors, per window."""
-    return summaries.home_detail_uv_window(_pages(Tables(spark, source_dir)))
+    return summaries.home_detail_uv_window(_views(Tables(spark, source_dir)))
 
 
 def user_login_window(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,7 +321,7 @@ def conversion_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily visitors, product viewers, cart, ordering and paying users."""
     t = Tables(spark, source_dir)
     cl = _changelog(t)
-    return reports.conversion_funnel_daily(_pages(t), facts.cart_add_detail(t.db_changes, t.base_dic),
+    return reports.conversion_funnel_daily(_views(t), facts.cart_add_detail(t.db_changes, t.base_dic),
                                            facts.order_detail(cl),
                                            facts.payment_success_detail(t.db_changes, cl, t.base_dic))
 
@@ -357,17 +356,17 @@ def coupon_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def register_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-day and seventh-day activity by registration day."""
     t = Tables(spark, source_dir)
-    return reports.register_retention(facts.user_register_detail(t.db_changes), _pages(t))
+    return reports.register_retention(facts.user_register_detail(t.db_changes), _views(t))
 
 
 def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily page-to-page navigation counts."""
-    return reports.page_transition_counts(_pages(Tables(spark, source_dir)))
+    return reports.page_transition_counts(_views(Tables(spark, source_dir)))
 
 
 def page_dwell_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily views and time per page."""
-    return reports.page_dwell_daily(_pages(Tables(spark, source_dir)))
+    return reports.page_dwell_daily(_views(Tables(spark, source_dir)))
 
 
 def top_search_keywords_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +398,7 @@ def cart_to_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_active_devices_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate daily devices per channel (HyperLogLog++)."""
-    return reports.daily_active_devices_approx(_pages(Tables(spark, source_dir)))
+    return reports.daily_active_devices_approx(_views(Tables(spark, source_dir)))
 
 
 def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +415,7 @@ def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and day: views, cart additions, ordered and paid lines."""
     t = Tables(spark, source_dir)
     cl = _changelog(t)
-    return reports.user_activity_daily(_pages(t), facts.cart_add_detail(t.db_changes, t.base_dic),
+    return reports.user_activity_daily(_views(t), facts.cart_add_detail(t.db_changes, t.base_dic),
                                        facts.order_detail(cl),
                                        facts.payment_success_detail(t.db_changes, cl, t.base_dic))
 
@@ -441,13 +440,13 @@ def order_detail_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def display_click_through_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily exposures per display type and position, and the share acted on."""
-    rep = _repaired(Tables(spark, source_dir))
-    return reports.display_click_through_daily(logs.display_log(rep), logs.action_log(rep))
+    recs = logs.records(Tables(spark, source_dir).app_log)
+    return reports.display_click_through_daily(logs.display_log(recs), logs.action_log(recs))
 
 
 def page_exit_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily views, exits and exit rate per page."""
-    return reports.page_exit_rate_daily(_pages(Tables(spark, source_dir)))
+    return reports.page_exit_rate_daily(_views(Tables(spark, source_dir)))
 
 
 def refund_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,7 +459,7 @@ def refund_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and revenue per channel the buyer last used before ordering."""
     t = Tables(spark, source_dir)
-    return customers.channel_revenue_daily(reports.order_lifecycle(t.db_changes), logs.page_rows(logs.records(t.app_log)))
+    return customers.channel_revenue_daily(reports.order_lifecycle(t.db_changes), _views(t))
 
 
 def user_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:

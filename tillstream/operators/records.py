@@ -41,9 +41,9 @@ def parse_json(df: DataFrame, column: str = "value", schema: str = LOG_SCHEMA,
     """
     parsed = F.from_json(F.col(column), f"{schema}, {CORRUPT} string",
                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    alone = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<map<string,string>>",
+    alone = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<struct<_:string>>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    is_record = (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull()
+    is_record = F.transform(alone, lambda e: e.isNotNull()) == F.array(F.lit(True))  # names ``alone`` once
     return df.withColumn(alias, parsed).withColumn("is_record", F.coalesce(is_record, F.lit(False)))
 
 

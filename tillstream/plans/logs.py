@@ -153,6 +153,12 @@ def unique_visitor_detail(pages: DataFrame) -> DataFrame:
     return first.select("mid", "visit_date", *[c for c in PAGE_LOG_COLUMNS if c != "mid"])
 
 
+def repaired_visitors(recs: DataFrame, state: DataFrame) -> DataFrame:
+    """``unique_visitor_detail`` of unrepaired records; only its few rows are repaired."""
+    visitors = unique_visitor_detail(page_rows(recs))
+    return repaired_records(visitors, state).select(*visitors.columns)
+
+
 def user_jump_detail(pages: DataFrame, within_ms: int = 15_000) -> DataFrame:
     """Entry pages that bounce: the device's next page is an entry, absent or
     ``within_ms`` or more later."""
