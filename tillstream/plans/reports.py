@@ -234,7 +234,7 @@ def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int
     return agg.withColumn("rate", F.try_divide(F.col("converted").cast("double"), F.col("cart_adds")))
 
 
-def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.0075) -> DataFrame:
+def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ distinct devices per day and channel (relative error ``rsd``)."""
     return pages.groupBy(business_date("ts").alias("day"), "ch").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices"))
@@ -276,7 +276,7 @@ def user_activity_daily(pages: DataFrame, carts: DataFrame, details: DataFrame,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.filter(F.col("user_id").isNotNull())
+    rows = rows.filter(F.col("user_id").isNotNull() & F.col("day").isNotNull())
     kind = F.col("kind")
     return rows.groupBy("user_id", "day").agg(*[F.sum(_flag(kind == k)).alias(n) for k, n in (
         ("pv", "page_views"), ("cart", "cart_adds"), ("order", "order_lines"), ("pay", "paid_lines"))])
@@ -290,7 +290,8 @@ def refund_reason_daily(refunds: DataFrame) -> DataFrame:
 
 
 def payment_type_daily(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(local_text_to_date("pay_time").alias("day"), "payment_type").agg(
+    dated = payments.withColumn("day", local_text_to_date("pay_time")).filter(F.col("day").isNotNull())
+    return dated.groupBy("day", "payment_type").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         F.sum(amount("split_total_amount")).cast(MONEY).alias("amount"))
 

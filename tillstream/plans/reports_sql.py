@@ -201,7 +201,7 @@ SELECT user_id, day, CAST(sum(CASE WHEN kind = 'pv' THEN 1 ELSE 0 END) AS BIGINT
   CAST(sum(CASE WHEN kind = 'cart' THEN 1 ELSE 0 END) AS BIGINT) AS cart_adds,
   CAST(sum(CASE WHEN kind = 'order' THEN 1 ELSE 0 END) AS BIGINT) AS order_lines,
   CAST(sum(CASE WHEN kind = 'pay' THEN 1 ELSE 0 END) AS BIGINT) AS paid_lines
-FROM rows WHERE user_id IS NOT NULL GROUP BY 1, 2"""
+FROM rows WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2"""
 
 REFUND_REASON_DAILY_SQL = f"""
 SELECT {_bday_s('ts')} AS day, refund_reason_type_code, refund_reason_type_name, count(*) AS refunds,
@@ -211,7 +211,7 @@ FROM {_REFUNDS} r GROUP BY 1, 2, 3"""
 PAYMENT_TYPE_DAILY_SQL = f"""
 SELECT {_local_day('pay_time')} AS day, payment_type, count(DISTINCT order_id) AS orders, count(*) AS lines,
   CAST(sum(coalesce(TRY_CAST(split_total_amount AS DECIMAL(16,2)), 0)) AS DECIMAL(38,2)) AS amount
-FROM {_PAYMENTS} p GROUP BY 1, 2"""
+FROM {_PAYMENTS} p WHERE {_local_day('pay_time')} IS NOT NULL GROUP BY 1, 2"""
 
 ORDER_DETAIL_ENRICHED_SQL = f"""
 SELECT d.id, d.order_id, d.user_id, d.sku_id, d.province_id, d.od_ts,

@@ -129,6 +129,22 @@ def build(spark: SparkSession, source_dir: str, output_root: str, parallel_jobs:
     counts = {name: (lambda p=path: read(p).count()) for name, path in written.items()}
     counts.update({name: (lambda st=store: st.read(spark).count()) for name, store in stores.items()})
     sized = _in_parallel(counts, parallel_jobs)
-    sizes = [(name, sized[name]) for name in counts]
-    return spark.createDataFrame(sizes, "table_name string, row_count bigint").withColumn(
-        "output_path", F.lit(run))
+    paths = written | {name: store.path for name, store in stores.items()}
+    outputs = spark.createDataFrame([(name, sized[name], paths[name]) for name in counts],
+                                    "table_name string, row_count bigint, output_path string")
+    outputs.withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(_catalog(output_root))
+    return outputs
+
+
+def _catalog(output_root: str) -> str:
+    return f"{output_root.rstrip('/')}/outputs"
+
+
+def read_output(spark: SparkSession, output_root: str, name: str) -> DataFrame:
+    """An output by name, as the newest complete build under ``output_root`` left it."""
+    listed = spark.read.parquet(_catalog(output_root)).filter(F.col("table_name") == name)
+    newest = listed.orderBy(F.desc("built_at")).first()
+    if newest is None:
+        raise KeyError(f"no build has written {name}")
+    path = newest["output_path"]
+    return SummaryStore(path, SUMMARY_KEYS[name]).read(spark) if name in SUMMARY_KEYS else spark.read.parquet(path)
