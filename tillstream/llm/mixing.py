@@ -6,16 +6,22 @@ the first is the block's release time, the last its deadline.  Filling every slo
 with the released block of the earliest deadline keeps each source within less
 than one block of its target at every point.
 
-The schedule repeats after ``CYCLE`` slots, so one cycle is worked out from the
-weights alone and applied to any number of blocks.  Slots of a source that has
-run out stay empty, which keeps the others' proportions; no document is dropped
-or repeated.
+Slots of a source that has run out stay empty, which keeps the others'
+proportions; no document is dropped or repeated.  Release times and deadlines are
+whole-number arithmetic on the weights as given, so nothing adds up over a long
+corpus.  The driver takes one step per block, and holds ``PLAN_ROWS`` of them.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import reduce
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,48 +29,49 @@ from pyspark.sql.window import Window
 from tillstream.session import stored
 
 BLOCK_CHARS = 32_768
-CYCLE = 1000
+# Blocks whose slots are worked out before they are written.
+PLAN_ROWS = 1_000_000
 # Below 1 this raises small sources above their share of the corpus.
 TEMPER = 0.7
 # Parts of a source whose sizes are summed apart, so that no task holds a source.
 PARTS = 1024
 
 
-def shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots per cycle for each source, at least one, by largest remainder."""
-    cycle = max(cycle, len(weights))
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: spare * w / total if total else spare / len(weights) for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int]]:
+    """(source, block, slot) by earliest deadline among released blocks.
 
-
-def schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block within the cycle, slot) by earliest deadline among released blocks."""
-    cycle = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]
-    heapq.heapify(waiting)
+    ``blocks`` has each source's number of blocks.  Sources without a weight above
+    0 follow after all others, in equal shares.
+    """
+    exact = {s: Fraction(weights.get(s, 0)) for s in blocks}
+    exact = {s: w for s, w in exact.items() if w > 0} or dict.fromkeys(blocks, Fraction(1))
+    unit = lcm(*[w.denominator for w in exact.values()])
+    share = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(share.values())
+    waiting = [(0, s, 0) for s in sorted(share)]
     ready: list[tuple[int, str, int]] = []
-    placed = []
-    for slot in range(cycle):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * cycle // slots[source]), source, k))
+            heapq.heappush(ready, (-(-(k + 1) * total // share[source]), source, k))
         _, source, k = heapq.heappop(ready)
-        placed.append((source, k, slot))
-        if k + 1 < slots[source]:
-            heapq.heappush(waiting, ((k + 1) * cycle // slots[source], source, k + 1))
-    return placed
+        yield source, k, slot
+        slot += 1
+        if k + 1 < blocks[source]:
+            heapq.heappush(waiting, ((k + 1) * total // share[source], source, k + 1))
+    rest = {s: n for s, n in blocks.items() if s not in share}
+    if rest:
+        yield from ((source, k, slot + at) for source, k, at in schedule(rest, {}))
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``block`` and ``slot``; reading by slot gives the mix.
 
     Without ``weights`` each source gets its number of characters to the power of
-    ``TEMPER``.  Sources missing from ``weights`` get one slot a cycle.  A null
+    ``TEMPER``.  Sources missing from ``weights`` come after all others.  A null
     source counts as the source "".  Within a source documents come in a fixed
     random order.
     """
@@ -78,21 +85,20 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     found = {r["source"]: r["chars"] for r in parts.groupBy("source").agg(F.sum("total").alias("chars")).collect()}
     if not found:
         return sized.select("doc_id", "source", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
-    target = {s: weights.get(s, 0.0) for s in found} if weights else {s: n ** TEMPER for s, n in found.items()}
-    per_cycle = shares(target)
-    cycle = sum(per_cycle.values())
-    plan = spark.createDataFrame([(s, k, slot, per_cycle[s]) for s, k, slot in schedule(per_cycle)],
-                                 "source string, turn long, at long, share long")
+    target = weights or {s: n ** TEMPER for s, n in found.items()}
+    places = schedule({s: n // BLOCK_CHARS + 1 for s, n in found.items()}, target)
+    plans = []
+    while rows := list(islice(places, PLAN_ROWS)):
+        columns = pa.table(dict(zip(("source", "block", "slot"), map(list, zip(*rows)))))
+        plans.append(stored(spark.createDataFrame(columns), "slots"))
+    plan = reduce(DataFrame.union, plans)
     running = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = parts.select("source", "part", F.coalesce(F.sum("total").over(running), F.lit(0)).alias("before"))
     within = Window.partitionBy("source", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (sized.withColumn("sum", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(before, ["source", "part"])
               .select("doc_id", "source", F.floor((F.col("before") + F.col("sum")) / BLOCK_CHARS).alias("block")))
-    share = F.create_map(*[F.lit(x) for pair in per_cycle.items() for x in pair])
-    turned = blocks.withColumn("turn", F.col("block") % F.element_at(share, F.col("source")))
-    return turned.join(F.broadcast(plan), ["source", "turn"]).select(  # one row per slot of a cycle
-        "doc_id", "source", "block", (F.floor(F.col("block") / F.col("share")) * cycle + F.col("at")).alias("slot"))
+    return blocks.join(plan, ["source", "block"]).select("doc_id", "source", "block", "slot")
 
 
 def interleave(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
