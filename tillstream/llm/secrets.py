@@ -37,16 +37,26 @@ BANDS = (16, 20, 28, 40, 64)
 BINS_PER_DECADE = 8
 MOST_DECADES = 30
 
-# Inferred encodings from the narrowest: pattern and ordered alphabet.
+# Inferred encodings from the narrowest: pattern and ordered alphabet.  Each one that
+# random strings are written in needs its own, or long ones look uneven.
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+UPPER = LOWER.upper()
+BASE62 = UPPER + LOWER + DIGITS
 ENCODINGS = (
     ("[0-9]+", DIGITS),
     ("[0-9a-f]+", DIGITS + LOWER[:6]),
-    ("[0-9A-F]+", DIGITS + LOWER[:6].upper()),
+    ("[0-9A-F]+", DIGITS + UPPER[:6]),
     ("[a-z]+", LOWER),
-    ("[A-Z2-7]+", LOWER.upper() + "234567"),
+    ("[A-Z]+", UPPER),
+    ("[A-Z2-7]+", UPPER + "234567"),
     ("[0-9a-z]+", DIGITS + LOWER),
-    (".+", DIGITS + LOWER.upper() + LOWER + "+/-_"),
+    ("[0-9A-Z]+", DIGITS + UPPER),
+    ("[A-Za-z]+", UPPER + LOWER),
+    ("[1-9A-HJ-NP-Za-km-z]+", "".join(c for c in DIGITS + UPPER + LOWER if c not in "0OIl")),
+    ("[A-Za-z0-9]+", BASE62),
+    ("[A-Za-z0-9+/]+", BASE62 + "+/"),
+    ("[A-Za-z0-9_-]+", BASE62 + "-_"),
+    (".+", BASE62 + "+/-_"),
 )
 # Chances for European writing: two letters are equal, three are, and the kind of
 # character changes from one to the next.
