@@ -31,14 +31,15 @@ START = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 PAGE_LOG_COLUMNS = POSITION + COMMON + PAGE + ["ts"]
 
 
-def records(app_log: DataFrame) -> DataFrame:
+def records(app_log: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """Kept records: values that are JSON objects, first copy only, flattened.
 
     Columns: position, ``kafka_ts``, the ``common`` fields, ``ts`` and the
-    ``page``, ``start``, ``err``, ``actions`` and ``displays`` parts.
+    ``page``, ``start``, ``err``, ``actions`` and ``displays`` parts, and ``more``
+    that follow from ``value``.
     """
     parsed = parse_json(app_log.select("value", *ARRIVAL)).filter("is_record")
-    return keep_first_copy(parsed, "value", ARRIVAL, _record_fields())
+    return keep_first_copy(parsed, "value", ARRIVAL, _record_fields() | (more or {}))
 
 
 def _record_fields() -> dict[str, Column]:

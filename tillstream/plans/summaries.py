@@ -101,21 +101,30 @@ SKU_NAMES = ["sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name",
              "category2_id", "category2_name", "category1_id", "category1_name"]
 
 
-def sku_order_window(details: DataFrame, sku_wide: DataFrame) -> DataFrame:
-    """Order amounts per product and window; names are looked up after aggregating."""
+def sku_sales(details: DataFrame) -> DataFrame:
+    """Order amounts and lines per product and window, each line counted once."""
     lines = details.filter(F.col("user_id").isNotNull() & F.col("source_type").isNotNull())
     lines = first_per_key(lines.select("id", "sku_id", "od_ts", "split_original_amount", "split_activity_amount",
                                        "split_coupon_amount", "split_total_amount"), ["id"], ["od_ts"])
-    sums = tumble(lines.withColumn("_ms", F.col("od_ts") * 1000), "_ms", [
+    return tumble(lines.withColumn("_ms", F.col("od_ts") * 1000), "_ms", [
         F.sum("split_original_amount").cast(MONEY).alias("original_amount"),
         F.sum(amount("split_activity_amount")).cast(MONEY).alias("activity_amount"),
         F.sum(amount("split_coupon_amount")).cast(MONEY).alias("coupon_amount"),
-        F.sum(amount("split_total_amount")).cast(MONEY).alias("order_amount")], ["sku_id"])
+        F.sum(amount("split_total_amount")).cast(MONEY).alias("order_amount"),
+        F.count(F.lit(1)).alias("line_count")], ["sku_id"])
+
+
+def with_sku_names(sums: DataFrame, sku_wide: DataFrame) -> DataFrame:
     out = enrich(sums, sku_wide, "sku_id", {c: c for c in SKU_NAMES}, "sku_id")
     return out.select("stt", "edt", "sku_id", *SKU_NAMES, "original_amount", "activity_amount", "coupon_amount",
                       "order_amount")
 
 
+def sku_order_window(details: DataFrame, sku_wide: DataFrame) -> DataFrame:
+    """Order amounts per product and window; names are looked up after aggregating."""
+    return with_sku_names(sku_sales(details), sku_wide)
+
+
 def province_order_window(db: DataFrame, provinces: DataFrame) -> DataFrame:
     orders = select_changes(db, "order_info", "insert").select(
         F.col("data")["province_id"].alias("province_id"), (F.col("ts") * 1000).alias("_ms"),

@@ -47,7 +47,7 @@ SUMMARY_KEYS = {
 SUMMARY_TABLES = {"province_order_window": "dws_trade_province_order_window"}
 
 
-def _in_parallel(tasks: dict, workers: int) -> dict:
+def in_parallel(tasks: dict, workers: int) -> dict:
     """Run independent Spark actions as concurrent jobs; results by name."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
@@ -101,7 +101,7 @@ def build(spark: SparkSession, source_dir: str, output_root: str, parallel_jobs:
         "comment_detail": facts.comment_detail(t.db_changes, t.base_dic),
         "user_register_detail": facts.user_register_detail(t.db_changes),
     }
-    written.update(_in_parallel(
+    written.update(in_parallel(
         {name: (lambda n=name: write_table(details[n], f"{run}/{n}")) for name in DETAIL_OUTPUTS}, parallel_jobs))
     d = {name: read(path) for name, path in written.items()}
 
@@ -124,11 +124,11 @@ def build(spark: SparkSession, source_dir: str, output_root: str, parallel_jobs:
     }
     stores = {name: SummaryStore(f"{run}/summary/{SUMMARY_TABLES.get(name, name)}", SUMMARY_KEYS[name])
               for name in summary_frames}
-    _in_parallel({name: (lambda n=name: stores[n].write(summary_frames[n], 0)) for name in stores}, parallel_jobs)
+    in_parallel({name: (lambda n=name: stores[n].write(summary_frames[n], 0)) for name in stores}, parallel_jobs)
 
     counts = {name: (lambda p=path: read(p).count()) for name, path in written.items()}
     counts.update({name: (lambda st=store: st.read(spark).count()) for name, store in stores.items()})
-    sized = _in_parallel(counts, parallel_jobs)
+    sized = in_parallel(counts, parallel_jobs)
     paths = written | {name: store.path for name, store in stores.items()}
     outputs = spark.createDataFrame([(name, sized[name], paths[name]) for name in counts],
                                     "table_name string, row_count bigint, output_path string")
