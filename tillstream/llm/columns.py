@@ -26,26 +26,27 @@ def words(text: Column) -> Column:
         F.split(trimmed, SEPARATOR_CLASS + "+"))
 
 
+def running_sum(values: Column) -> Column:
+    """Each array element plus all before it: every pass adds the sum that stands twice as far back."""
+    passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
+    steps = F.transform(F.sequence(F.lit(0), passes), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, values, lambda sums, step: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
+
+
 def match_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, value), in code points.
 
-    A match's position is the length of everything before it, so it follows
-    from the matches and the pieces between them.
+    A match ends behind all matches and pieces between them up to it, so its place
+    follows from their lengths.
     """
     pieces = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
                       F.split(text, pattern, -1).alias("gaps"))
 
     def located(p: Column) -> Column:
-        def step(acc: Column, item: Column) -> Column:
-            start = acc["at"] + F.length(item["gap"])
-            end = start + F.length(item["hit"])
-            return F.struct(end.alias("at"), F.array_append(acc["found"], F.struct(
-                start.alias("start"), end.alias("end"), item["hit"].alias("value"))).alias("found"))
-
-        pairs = F.zip_with(p["hits"], F.slice(p["gaps"], 1, F.size(p["hits"])),
-                           lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_ARRAY).alias("found"))
-        return F.aggregate(pairs, start, step, lambda acc: acc["found"])
+        sizes = F.zip_with(p["hits"], F.slice(p["gaps"], 1, F.size(p["hits"])), lambda hit, gap: F.length(hit) + F.length(gap))
+        return F.zip_with(running_sum(sizes), p["hits"], lambda end, hit: F.struct(
+            (end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value")))
 
     return F.when(text.rlike(pattern), let(pieces, located)).otherwise(F.array().cast(SPAN_ARRAY))
 
