@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ _SPACE = "\n" + _OTHER_SPACE
 # A word takes the one space before it along; other white space stands alone.
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _UNUSUAL = re.compile(f"[{_OTHER_SPACE}]")
+# Letters with maybe some signs behind them: what tokenizers split into just these two.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-^`{-~]*)")
 # Stands between words that are encoded together; a word that holds it goes alone.
 _MARK = "~"
 # Words kept per process, about 200 bytes each.
@@ -39,10 +42,56 @@ class Encoder:
         self._chunks: dict[str, bytes] = {}
         mark = self._ids([" " + _MARK])[0]
         self._mark = mark[0] if len(mark) == 1 else None
+        self._spell = self._spelling()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _spelling(self) -> Callable[[str], str] | None:
+        """How the tokenizer hands a word of letters to its model, found by trying; None if in no known way.
+
+        Byte-level models take a character for every byte; the words come with the space
+        before them or in lower case.
+        """
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        moved = [b for b in range(256) if b not in set(plain)]
+        signs = {b: 256 + i for i, b in enumerate(moved)}
+        tried = ["a", "The", "Unbelievably", "déjà", "ÜBERGRÖSSE", "straße", "Ñandú", "xqzjk"]
+        want = [i.tolist() for i in self._ids([" " + w for w in tried])]
+        whole = [i.tolist() for i in self._ids([f" {w},.!)" for w in tried])]
+        behind = self._ids([",.!)"])[0].tolist()
+        for form in (lambda w: " " + w, str.lower):
+            before = form("").translate(signs)
+
+            def spell(word: str, form: Callable[[str], str] = form, before: str = before) -> str:
+                if word.isascii():
+                    return before + word if before else form(word)
+                return form(word).encode().decode("latin-1").translate(signs)
+            found = [[t.id for t in self._tokenizer.model.tokenize(spell(w))] for w in tried]
+            if found == want and [ids + behind for ids in found] == whole:
+                return spell
+        return None
+
+    def _learn_plain(self, words: set[str]) -> set[str]:
+        """Add the ids of spaced words of letters, by the model alone, which is faster; returns the other words."""
+        if self._spell is None:
+            return words
+        known, tails, spell, tokenize = self._words, self._chunks, self._spell, self._tokenizer.model.tokenize
+        rest = set()
+        for word in words:
+            parts = _PLAIN.fullmatch(word)
+            if not parts:
+                rest.add(word)
+                continue
+            letters, signs = parts.groups()
+            ids = known.get(letters)
+            if ids is None:
+                ids = array("I", [t.id for t in tokenize(spell(letters))]).tobytes()
+                known[letters] = ids
+            if signs:
+                known[word] = ids + (tails.get(signs) or self._chunk_ids([signs]))
+        return rest
+
     def _learn(self, known: dict[str, bytes | None], words: Iterable[str], spelled: Callable[[str], str]) -> None:
         """Add the ids of new words, many of which are encoded as one text."""
         together, alone = [], []
@@ -75,6 +124,7 @@ class Encoder:
             first, *words = spaced.split(" ")
             if new := set(words).difference(self._words):
                 new = self._room(self._words, new, words)
+                new = self._learn_plain(new)
                 unusual = {w for w in new if _UNUSUAL.search(w)}
                 self._words.update(dict.fromkeys(unusual))
                 self._learn(self._words, new - unusual, lambda w: w if w[0] == "\n" else " " + w)
