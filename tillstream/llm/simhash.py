@@ -227,12 +227,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RA
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id.
+    """Exactly one document of each near-duplicate group, the one with the least id.
 
-    Rows with a null id can't be told apart and all stay.
+    Ids may repeat or be null: a row is known by its id and its text's hash, and null
+    ids come last.  Of rows that are equal in both any one stays.
     """
-    later = near_duplicates(docs).filter("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = F.col("doc_id") == F.col("component_id")
+    surplus = stored(groups.groupBy(F.col("doc_id").alias("key"), first.alias("first")).count()
+                     .filter("not first or count > 1").select("key", "first"), "surplus")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    repeated = rows.join(surplus.filter("first"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(surplus, "key", "left_anti").union(repeated).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
