@@ -19,13 +19,13 @@ from tillstream.llm.columns import let, words
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "that", "is", "was", "it", "for", "with", "as", "be", "on", "by",
-    "der", "die", "das", "und", "den", "von", "zu", "ist", "mit", "sich", "des", "nicht", "ein", "eine",
-    "le", "la", "les", "de", "des", "et", "du", "un", "une", "en", "que", "est", "pour", "dans",
-    "el", "los", "las", "del", "y", "no", "se", "por", "con", "al", "para",
-)
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "that", "is", "was", "it", "for", "with", "as", "be", "on", "by"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "ist", "mit", "sich", "des", "nicht", "ein", "eine"),
+    "fr": ("le", "la", "les", "de", "des", "et", "du", "un", "une", "en", "que", "est", "pour", "dans"),
+    "es": ("el", "la", "los", "las", "de", "del", "y", "en", "que", "no", "se", "por", "con", "un", "al", "para"),
+}
 
 
 class Rule(NamedTuple):
@@ -67,17 +67,11 @@ def _repeated_words(w: Column) -> Column:
             F.lit(0), lambda total, n: total + n)
 
     def twice(g: Column) -> Column:
-        # A window's number is put in the low bits of its hash: plain longs sort
-        # many times faster than structs.  Neighbours are compared by full hash.
-        low = F.lit((1 << 24) - 1).cast("long")
-        keys = F.sort_array(F.transform(g, lambda h, k: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(k.cast("long"))))
-
-        def same(x: Column, y: Column) -> Column:
-            return F.get(g, x.bitwiseAND(low).cast("int")) == F.get(g, y.bitwiseAND(low).cast("int"))
-
-        return let(keys, lambda o: F.sort_array(F.transform(
-            F.filter(o, lambda x, k: same(x, F.get(o, k + 1)) | ((k > 0) & same(x, F.get(o, k - 1)))),
-            lambda x: x.bitwiseAND(low).cast("int"))))
+        numbered = F.sort_array(F.transform(g, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
+        return let(numbered, lambda o: F.sort_array(F.transform(
+            F.filter(o, lambda x, i: F.coalesce(x["h"] == F.get(o, i + 1)["h"], F.lit(False))
+                     | ((i > 0) & (x["h"] == F.get(o, i - 1)["h"]))),
+            lambda x: x["k"])))
 
     def count(g: Column) -> Column:
         return F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(let(twice(g), covered))
@@ -86,8 +80,12 @@ def _repeated_words(w: Column) -> Column:
         let(let(F.transform(w, lambda x: F.xxhash64(x)), windows), count))
 
 
-def measures(text: Column) -> Column:
-    """Struct of the counts that the rules refer to, for one text (null: no words)."""
+def measures(text: Column, lang: Column) -> Column:
+    """Struct of the counts that the rules refer to, for one text (null: no words).
+
+    Stop words are only counted in languages that have a list; elsewhere the count is null.
+    """
+    stops = sorted({word for listed in STOP_WORDS.values() for word in listed})
     text = F.coalesce(text, F.lit(""))
     full_lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike("[^ \t-\r]"))
     return let(F.struct(words(text).alias("w"), full_lines.alias("lines")), lambda d: F.struct(
@@ -97,15 +95,16 @@ def measures(text: Column) -> Column:
         (F.size(d["lines"]) - F.size(F.array_distinct(d["lines"]))).cast("long").alias("n_dup_lines"),
         _repeated_words(d["w"]).cast("long").alias("n_repeat_words"),
         F.size(d["lines"]).cast("long").alias("n_lines"),
-        F.size(F.filter(d["w"], lambda x: F.lower(x).isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        F.when(F.lower(F.substring(lang, 1, 2)).isin(*STOP_WORDS), F.size(F.filter(
+            d["w"], lambda x: F.lower(x).isin(*stops)))).cast("long").alias("n_stop_words"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals")))
 
 
-def judged(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def judged(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """The measures of a text with ``base_failed`` and ``kept``, as one struct.
 
     A text without words fails the length rule; rules that divide by a zero
-    count don't apply to it.
+    count don't apply to it.  A text of an unknown language passes the stop-word rule.
     """
     def verdict(m: Column) -> Column:
         def holds(rule: Rule) -> Column:
@@ -117,17 +116,17 @@ def judged(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         base = reduce(and_, [holds(r) for r in rules if r.base])
         return m.withField("base_failed", ~base).withField("kept", reduce(and_, map(holds, rules)))
 
-    return let(measures(text), verdict)
+    return let(measures(text, lang), verdict)
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    return docs.filter(judged(F.col("text"), rules)["kept"])
+    return docs.filter(judged(F.col("text"), F.col("lang"), rules)["kept"])
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    found = docs.select("doc_id", judged(F.col("text")).alias("q"))
+    found = docs.select("doc_id", judged(F.col("text"), F.col("lang")).alias("q"))
     return found.select("doc_id", *[F.col(f"q.{name}").alias(name) for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
