@@ -9,7 +9,8 @@ than one block of its target at every point.
 Slots of a source that has run out stay empty, which keeps the others'
 proportions; no document is dropped or repeated.  Release times and deadlines are
 whole-number arithmetic on the weights as given, so nothing adds up over a long
-corpus.  The driver takes one step per block, and holds ``PLAN_ROWS`` of them.
+corpus.  The driver takes one step per block; blocks grow with the corpus beyond
+``MOST_BLOCKS``, so that its work stays bounded.
 """
 
 from __future__ import annotations
@@ -17,20 +18,19 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
-from itertools import islice
-from math import lcm
+from math import ceil, lcm
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillstream.session import stored
 
+# Least size of a block.
 BLOCK_CHARS = 32_768
-# Blocks whose slots are worked out before they are written.
-PLAN_ROWS = 1_000_000
+# About 30 GB of text reach it; a block of 100 TB has 100 MB.
+MOST_BLOCKS = 1_000_000
 # Below 1 this raises small sources above their share of the corpus.
 TEMPER = 0.7
 # Parts of a source whose sizes are summed apart, so that no task holds a source.
@@ -76,7 +76,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     random order.
     """
     spark = docs.sparkSession
-    order = F.xxhash64("doc_id")
+    order = F.xxhash64("doc_id", "text")  # the text tells rows without an id apart
     sized = stored(docs.select(
         "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"), order.alias("order"),
@@ -86,18 +86,15 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     if not found:
         return sized.select("doc_id", "source", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
     target = weights or {s: n ** TEMPER for s, n in found.items()}
-    places = schedule({s: n // BLOCK_CHARS + 1 for s, n in found.items()}, target)
-    plans = []
-    while rows := list(islice(places, PLAN_ROWS)):
-        columns = pa.table(dict(zip(("source", "block", "slot"), map(list, zip(*rows)))))
-        plans.append(stored(spark.createDataFrame(columns), "slots"))
-    plan = reduce(DataFrame.union, plans)
+    size = max(BLOCK_CHARS, ceil(sum(found.values()) / MOST_BLOCKS))
+    places = schedule({s: n // size + 1 for s, n in found.items()}, target)
+    plan = stored(spark.createDataFrame(pa.table(dict(zip(("source", "block", "slot"), map(list, zip(*places)))))), "slots")
     running = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = parts.select("source", "part", F.coalesce(F.sum("total").over(running), F.lit(0)).alias("before"))
     within = Window.partitionBy("source", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (sized.withColumn("sum", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(before, ["source", "part"])
-              .select("doc_id", "source", F.floor((F.col("before") + F.col("sum")) / BLOCK_CHARS).alias("block")))
+              .select("doc_id", "source", F.floor((F.col("before") + F.col("sum")) / size).alias("block")))
     return blocks.join(plan, ["source", "block"]).select("doc_id", "source", "block", "slot")
 
 
@@ -109,6 +106,15 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None) -> Data
             .repartitionByRange("slot", "doc_id").sortWithinPartitions("slot", "doc_id").select("doc.*"))
 
 
+def stored_place() -> Column:
+    """Where a row stands in the mix, once ``interleave``'s result is written as Parquet and read again.
+
+    Spark numbers the files in their order but reads them in any.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return F.coalesce(file, F.lit(0)) * (1 << 40) + F.col("_metadata.row_index")
+
+
 def mixing_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The block and slot of every document in the mix of all sources."""
     return mixed(spark.read.parquet(f"{source_dir}/documents.parquet"))
