@@ -34,8 +34,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and pack them into training sequences."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """Encode the documents and pack them into training sequences; ``place`` sorts these in the order of the mix."""
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), order=mixing.stored_place())
 
 
 STAGES = [
