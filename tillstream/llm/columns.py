@@ -26,12 +26,22 @@ def words(text: Column) -> Column:
         F.split(trimmed, SEPARATOR_CLASS + "+"))
 
 
-def running_sum(values: Column) -> Column:
-    """Each array element plus all before it: every pass adds the sum that stands twice as far back."""
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each array element combined with all before it: every pass takes in what stands twice as far back."""
     passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
     steps = F.transform(F.sequence(F.lit(0), passes), lambda k: F.pow(F.lit(2), k).cast("int"))
-    return F.aggregate(steps, values, lambda sums, step: F.transform(
-        sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
+    return F.aggregate(steps, values, lambda found, step: F.transform(
+        found, lambda x, i: combine(x, F.get(found, i - step))))
+
+
+def running_sum(values: Column) -> Column:
+    """Each array element plus all before it."""
+    return _running(values, lambda x, before: x + F.coalesce(before, F.lit(0)))
+
+
+def running_max(values: Column) -> Column:
+    """The greatest array element up to each one."""
+    return _running(values, F.greatest)
 
 
 def match_spans(text: Column, pattern: str) -> Column:

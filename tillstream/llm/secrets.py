@@ -18,10 +18,12 @@ once to report.  Only that histogram, of bounded size, leaves the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import count_of, in_order, labelled, let, match_spans, spelled
+from tillstream.llm.columns import count_of, in_order, labelled, let, match_spans, running_max, spelled
 
 ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
           r"([A-Za-z0-9+/_.=-]+)")
@@ -29,6 +31,8 @@ ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 SECRET = "[SECRET]"
+# Texts are cut into blocks of this many characters, so that a part is found without reading all before it.
+BLOCK = 1024
 
 RATE = 0.01
 LEAST_P = 0.001
@@ -140,14 +144,25 @@ def base_spans(text: Column) -> dict[str, Column]:
     return {"assign": assigned, "access": match_spans(text, ACCESS), "hex": match_spans(text, HEX)}
 
 
+def _without_overlaps(spans: Column) -> Column:
+    """Ordered spans without the random strings that overlap a known format."""
+    def known(value: Callable[[Column], Column], other: int) -> Column:
+        return F.transform(spans, lambda s: F.when(s["kind"] != "random", value(s)).otherwise(other))
+
+    ends = running_max(known(lambda s: s["end"], 0))
+    starts = F.reverse(running_max(F.reverse(known(lambda s: -s["start"], -(1 << 31) + 1))))
+    return let(F.struct(ends.alias("before"), starts.alias("after")), lambda near: F.filter(
+        spans, lambda s, i: (s["kind"] != "random") | (
+            (F.get(near["before"], i) <= s["start"]) & (-F.get(near["after"], i) >= s["end"]))))
+
+
 def secret_spans(text: Column, limit: dict[int, float]) -> Column:
     """Struct of ``base`` and ``all`` labelled spans of one text."""
     allowed = F.create_map(*[F.lit(x) for pair in limit.items() for x in pair])
 
     def joined(base: Column) -> Column:
-        random = F.filter(candidates(text), lambda c: c["random"] & (c["p"] <= F.element_at(allowed, c["band"])) & ~F.exists(
-            base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-        return F.struct(base.alias("base"), in_order(base, labelled(random, "random", 3)).alias("all"))
+        random = F.filter(candidates(text), lambda c: c["random"] & (c["p"] <= F.element_at(allowed, c["band"])))
+        return F.struct(base.alias("base"), let(in_order(base, labelled(random, "random", 3)), _without_overlaps).alias("all"))
 
     kinds = base_spans(text)
     return let(in_order(*[labelled(s, kind, k) for k, (kind, s) in enumerate(kinds.items())]), joined)
@@ -155,15 +170,21 @@ def secret_spans(text: Column, limit: dict[int, float]) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span, or group of overlapping spans, replaced by a mark."""
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        between = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(acc["out"], between, F.lit(SECRET))).otherwise(acc["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))))
+    def joined(p: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            blocks = F.slice(p["blocks"], first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(blocks, ""), start % BLOCK + 1, end - start)
+
+        def replaced(s: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(p["ends"], i - 1), F.lit(0))
+            return F.when(s["start"] >= before, F.concat(part(before, s["start"]), F.lit(SECRET))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), part(F.element_at(p["ends"], -1), F.length(text)))
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+                     running_max(F.transform(spans, lambda s: s["end"])).alias("ends"))
+    return F.when(F.size(spans) == 0, text).otherwise(let(parts, joined))
 
 
 def redact(docs: DataFrame) -> DataFrame:
