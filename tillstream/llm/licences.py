@@ -1,15 +1,19 @@
-"""Licence scan: header and licence-file lines matched to templates, then inherited.
+"""Licence scan: header lines and whole licence files matched to templates, then inherited.
 
-A header line names a licence, a copyright or terms of use.  Each different line
-is weighed once, however many files repeat it: its words form a sparse TF-IDF
-vector, which is joined by word to the vectors of the templates.  A file takes the
-licence of its most similar line.  A file without one inherits from the licence
+A header line names a licence, a copyright or terms of use.  Each different line,
+and each different licence file as a whole, is weighed once, however often it is
+repeated: its words form a sparse TF-IDF vector, which is joined by word to the
+vectors of the templates, short notices and full licence texts.  A file takes the
+licence of its most similar passage.  A file without one inherits from the licence
 file in the nearest directory above it, found by joining directories to their
 ancestors.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ HEADER = r"(?i)licen[cs]e|copyright|public domain|terms of use"
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 # Notices as projects print them, by SPDX name.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License."),
@@ -38,37 +42,46 @@ TEMPLATES = (
 )
 
 
+@cache
+def known_templates() -> tuple[tuple[str, str], ...]:
+    """The notices and the full licence texts shipped with this package."""
+    texts = sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))
+    return NOTICES + tuple((path.stem, path.read_text("utf-8")) for path in texts)
+
+
 def _terms(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def line_licences(lines: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """``line``, ``licence`` and ``cosine`` of every line that is close to a template.
+def passage_licences(passages: DataFrame, templates: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``key``, ``licence`` and ``cosine`` of every passage that is close to a template.
 
-    ``lines`` has one row per different ``line`` with ``n``, how often it occurs.
+    ``passages`` has one row per different passage: its ``key``, its text as ``line``
+    and ``n``, how often it occurs.
     """
-    spark = lines.sparkSession
-    known = spark.createDataFrame(list(templates), "licence string, line string")
+    templates = templates or known_templates()
+    known = passages.sparkSession.createDataFrame(
+        [(k, licence, line) for k, (licence, line) in enumerate(templates)], "template int, licence string, line string")
 
     def counted(df: DataFrame, *keys: str) -> DataFrame:
         return df.select(*keys, F.explode(_terms(F.col("line"))).alias("term")).groupBy(*keys, "term").agg(
             F.count("*").alias("tf"))
 
-    words = counted(lines, "line", "n")
-    total = (lines.agg(F.sum("n")).first()[0] or 0) + len(templates)
-    seen = (words.select("term", "n").union(counted(known, "line").select("term", F.lit(1).cast("long").alias("n")))
+    words = stored(counted(passages, "key", "n"), "passage-words")
+    total = (passages.agg(F.sum("n")).first()[0] or 0) + len(templates)
+    seen = (words.select("term", "n").union(counted(known, "template").select("term", F.lit(1).cast("long").alias("n")))
             .groupBy("term").agg((F.log(F.lit(total + 1.0) / (F.sum("n") + 1)) + 1).alias("idf")))
-    weighed = words.join(seen, "term").select("line", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    pattern = counted(known, "licence", "line").join(seen, "term").select(
-        "licence", F.col("line").alias("template"), "term", (F.col("tf") * F.col("idf")).alias("v"))
-    norms = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    weighed = words.join(seen, "term").select("key", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    pattern = counted(known, "template", "licence").join(seen, "term").select(
+        "template", "licence", "term", (F.col("tf") * F.col("idf")).alias("v"))
+    norms = weighed.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     lengths = pattern.groupBy("template").agg(F.sqrt(F.sum(F.col("v") ** 2)).alias("length"))
-    products = weighed.join(pattern, "term").groupBy("line", "licence", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    close = (products.join(norms, "line").join(lengths, "template")
+    products = weighed.join(pattern, "term").groupBy("key", "licence", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    close = (products.join(norms, "key").join(lengths, "template")
              .withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("length"))).filter(F.col("cosine") >= LEAST_COSINE))
     # Ties go to the name that sorts last, so that reruns agree.
-    return close.groupBy("line").agg(F.max(F.struct("cosine", "licence")).alias("best")).select(
-        "line", "best.licence", "best.cosine")
+    return close.groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best")).select(
+        "key", "best.licence", "best.cosine")
 
 
 def scan(files: DataFrame) -> DataFrame:
@@ -79,9 +92,13 @@ def scan(files: DataFrame) -> DataFrame:
     """
     path = F.coalesce("path", F.lit(""))
     found = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(HEADER)), F.trim))
-    headers = stored(files.filter(F.col("text").rlike(HEADER)).select(path.alias("path"), F.explode(found).alias("line")), "headers")
-    lines = stored(headers.groupBy("line").agg(F.count("*").alias("n")), "header-lines")
-    own = stored(headers.join(line_licences(lines), "line").groupBy("path")
+    whole = F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE)
+    passages = F.concat(found, F.when(whole, F.array("text")).otherwise(F.array().cast("array<string>")))
+    headers = stored(files.filter(F.col("text").rlike(HEADER) | (whole & F.col("text").isNotNull()))
+                     .select(path.alias("path"), F.explode(passages).alias("line"))
+                     .select("path", F.md5("line").alias("key"), "line"), "headers")
+    different = stored(headers.groupBy("key").agg(F.first("line").alias("line"), F.count("*").alias("n")), "passages")
+    own = stored(headers.select("path", "key").join(passage_licences(different), "key").groupBy("path")
                  .agg(F.max(F.struct("cosine", "licence")).alias("best"))
                  .select("path", "best.licence", "best.cosine"), "own-licences")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
