@@ -128,9 +128,10 @@ def _offsets(lengths: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _merge_short(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """Search again among all sequences of a task; those left keep numbers that the task already had."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     lengths = table["length"].to_numpy()
     numbers, where = np.unique(table["sequence_id"].to_numpy(), return_inverse=True)
     where = exchange(lengths, where, capacity)
