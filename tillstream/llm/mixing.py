@@ -8,9 +8,11 @@ than one block of its target at every point.
 
 Slots of a source that has run out stay empty, which keeps the others'
 proportions; no document is dropped or repeated.  Release times and deadlines are
-whole-number arithmetic on the weights as given, so nothing adds up over a long
-corpus.  The driver takes one step per block; blocks grow with the corpus beyond
-``MOST_BLOCKS``, so that its work stays bounded.
+whole-number arithmetic, so nothing adds up over a long corpus.
+
+Weights are whole-number shares of a cycle of at most ``CYCLE`` slots.  All release
+times and deadlines repeat from cycle to cycle, hence so does the schedule: the driver
+fills one cycle, whatever the size of the corpus, and tasks place every block by it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, lcm
+from itertools import takewhile
+from math import gcd, lcm
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +30,9 @@ from pyspark.sql.window import Window
 
 from tillstream.session import stored
 
-# Least size of a block.
 BLOCK_CHARS = 32_768
-# About 30 GB of text reach it; a block of 100 TB has 100 MB.
-MOST_BLOCKS = 1_000_000
+# Weights that don't fit into a cycle of this length count to a millionth.
+CYCLE = 1_000_000
 # Below 1 this raises small sources above their share of the corpus.
 TEMPER = 0.7
 # Parts of a source whose sizes are summed apart, so that no task holds a source.
@@ -67,6 +69,36 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tupl
         yield from ((source, k, slot + at) for source, k, at in schedule(rest, {}))
 
 
+def cycle_shares(weights: dict[str, float]) -> dict[str, int]:
+    """Slots of each source in one cycle of the schedule; sources without a weight above 0 have none."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items() if w > 0}
+    unit = lcm(*[w.denominator for w in exact.values()])
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    common, total = gcd(*whole.values()), sum(whole.values())
+    if total > CYCLE * common:
+        return {s: max(1, round(Fraction(n * CYCLE, total))) for s, n in whole.items()}
+    return {s: n // common for s, n in whole.items()}
+
+
+def cycles(blocks: dict[str, int], weights: dict[str, float]) -> tuple[list[tuple], list[tuple]]:
+    """The schedule as (source, share, cycle, first) and (source, turn, place).
+
+    Block k of a source has slot ``first + k // share * cycle + place``, with the place
+    of turn ``k % share``.  Sources without a weight follow after all others, in equal shares.
+    """
+    shares = cycle_shares({s: weights.get(s, 0) for s in blocks})
+    groups = [shares, {s: 1 for s in sorted(blocks) if s not in shares}]
+    sources, turns, first = [], [], 0
+    for group in filter(None, groups):
+        cycle = sum(group.values())
+        sources += [(s, n, cycle, first) for s, n in group.items()]
+        # A small corpus ends within the first cycle.
+        needed = max(-(-blocks[s] * cycle // n) for s, n in group.items())
+        turns += takewhile(lambda turn: turn[2] < needed, schedule(group, group))
+        first += -(-needed // cycle) * cycle
+    return sources, turns
+
+
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``block`` and ``slot``; reading by slot gives the mix.
 
@@ -85,17 +117,19 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     found = {r["source"]: r["chars"] for r in parts.groupBy("source").agg(F.sum("total").alias("chars")).collect()}
     if not found:
         return sized.select("doc_id", "source", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
-    target = weights or {s: n ** TEMPER for s, n in found.items()}
-    size = max(BLOCK_CHARS, ceil(sum(found.values()) / MOST_BLOCKS))
-    places = schedule({s: n // size + 1 for s, n in found.items()}, target)
-    plan = stored(spark.createDataFrame(pa.table(dict(zip(("source", "block", "slot"), map(list, zip(*places)))))), "slots")
+    sources, turns = cycles({s: n // BLOCK_CHARS + 1 for s, n in found.items()},
+                            weights or {s: n ** TEMPER for s, n in found.items()})
+    plan = stored(spark.createDataFrame(pa.table(dict(zip(("source", "turn", "place"), map(list, zip(*turns)))))), "turns")
+    rates = spark.createDataFrame(sources, "source string, share long, cycle long, first long")
     running = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("source", "part", F.coalesce(F.sum("total").over(running), F.lit(0)).alias("before"))
+    before = parts.select("source", "part", F.coalesce(F.sum("total").over(running), F.lit(0)).alias("before")).join(rates, "source")
     within = Window.partitionBy("source", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (sized.withColumn("sum", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(before, ["source", "part"])
-              .select("doc_id", "source", F.floor((F.col("before") + F.col("sum")) / size).alias("block")))
-    return blocks.join(plan, ["source", "block"]).select("doc_id", "source", "block", "slot")
+              .withColumn("block", F.floor((F.col("before") + F.col("sum")) / BLOCK_CHARS)))
+    slot = F.col("first") + F.floor(F.col("block") / F.col("share")) * F.col("cycle") + F.col("place")
+    return (blocks.withColumn("turn", F.col("block") % F.col("share")).join(plan, ["source", "turn"])
+            .select("doc_id", "source", "block", slot.alias("slot")))
 
 
 def interleave(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
