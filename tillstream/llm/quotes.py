@@ -1,10 +1,12 @@
 """Quotation linking: who answers whom, from the passages that messages quote.
 
 Every line of a message has a quote level, the number of ``>`` before it.  Lines
-of level 0 are the author's own.  A quoted line is normalised and hashed, and
-joined to the first message of the same conversation in which it is an own line.
-A message answers the one it quotes most at its shallowest linked level.  Chains
-of answers are followed by doubling steps to the message that began them.
+of level 0 are the author's own.  The lines of a level are joined to one passage, so
+that it doesn't matter where a mail program broke them, and every five words in a row
+are hashed.  A quoted passage's hashes are joined to the first message of the same
+conversation whose own text has them.  A message answers the one it quotes most at its
+shallowest linked level.  Chains of answers are followed by doubling steps to the
+message that began them.
 """
 
 from __future__ import annotations
@@ -12,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.columns import let
 from tillstream.session import stored
 
 # One quote mark at a line's start or right after another one.
 MARK = r"(?m)(?:^|\G)\x20?>"
+SHINGLE = 5
 
 
 def _lines(text: Column) -> Column:
@@ -30,14 +34,29 @@ def own_text(text: Column) -> Column:
     return F.btrim(F.array_join(kept, "\n"), F.lit("\n"))
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _hashes(lines: Column) -> Column:
+    """(level, hash) of every ``SHINGLE`` words in a row, and of each shorter line as a whole."""
+    def hashed(level: Column) -> Column:
+        bodies = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["body"])
+        runs = let(_words(F.array_join(bodies, " ")), lambda words: F.when(F.size(words) >= SHINGLE, F.transform(
+            F.sequence(F.lit(1), F.size(words) - SHINGLE + 1),
+            lambda k: F.array_join(F.slice(words, k, SHINGLE), " "))).otherwise(F.array().cast("array<string>")))
+        short = F.filter(F.transform(bodies, _words), lambda words: F.size(words).between(1, SHINGLE - 1))
+        return F.transform(F.concat(runs, F.transform(short, lambda words: F.array_join(words, " "))), lambda run: F.struct(
+            level.alias("level"), F.xxhash64(run).alias("hash")))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), hashed))
+
+
 def replies(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``parent``, the turn answered, for messages that quote an earlier one."""
-    body = F.lower(F.regexp_replace("line.body", r"[^\p{L}\p{N}]+", " "))
-    lines = (messages.select("conv_id", "turn", F.explode(_lines(F.col("text"))).alias("line"))
-             .select("conv_id", "turn", "line.level", F.trim(body).alias("body")).filter("body <> ''")
-             .select("conv_id", "turn", "level", F.xxhash64("body").alias("hash")))
-    origin = lines.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
-    quoted = lines.filter("level > 0").groupBy("conv_id", "hash", "turn").agg(F.min("level").alias("level"))
+    hashes = messages.select("conv_id", "turn", F.inline(let(_lines(F.col("text")), _hashes)))
+    origin = hashes.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
+    quoted = hashes.filter("level > 0").groupBy("conv_id", "hash", "turn").agg(F.min("level").alias("level"))
     votes = quoted.join(origin, ["conv_id", "hash"]).filter("parent < turn").groupBy("conv_id", "turn", "level", "parent").agg(
         F.count("*").alias("n"))
     return votes.groupBy("conv_id", "turn").agg(
