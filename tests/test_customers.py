@@ -19,8 +19,15 @@ def test_matches_reference(spark, request, dataset, name):
 
 def test_recommendations_of_hand_made_orders(spark):
     rows = [("u1", "a"), ("u1", "b"), ("u1", "b"), ("u2", "a"), ("u2", "b"), ("u3", "a"), ("u4", None), (None, "a")]
-    got = customers.product_recommendations(spark.createDataFrame(rows, "user_id string, sku_id string")).collect()
-    assert [tuple(r) for r in got] == [("u3", 1, "b", 2 / 3)]
+    orders = spark.createDataFrame(rows, "user_id string, sku_id string")
+    assert [tuple(r) for r in customers.product_recommendations(orders).collect()] == [("u3", 1, "b", 2 / 3)]
+
+
+def test_long_product_lists_give_the_same_recommendations(spark):
+    orders = spark.range(40).selectExpr("id % 7 AS u", "explode(sequence(id, id + id % 5 * 3)) AS s").selectExpr(
+        "string(u) AS user_id", "string(s) AS sku_id")
+    whole, split = (sorted(map(tuple, customers.product_recommendations(orders, block=n).collect())) for n in (1_000, 3))
+    assert whole and whole == split
 
 
 def test_equal_values_score_alike(spark):

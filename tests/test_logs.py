@@ -3,7 +3,7 @@
 import pytest
 
 from tillstream import jobs
-from tillstream.plans import logs_sql
+from tillstream.plans import logs, logs_sql
 
 from .support import compare, duck
 
@@ -31,3 +31,16 @@ CASES = [
 def test_matches_reference(spark, request, dataset, name, sql):
     source = request.getfixturevalue(dataset)
     compare(getattr(jobs, name)(spark, source), duck(source), sql)
+
+
+def test_late_pages_of_a_log_that_lands_at_once(spark):
+    pages = spark.range(5_000).selectExpr(
+        "int(id % 3) AS kafka_partition", "id AS kafka_offset", "'m' AS mid", "'home' AS page_id",
+        "id * 40 - IF(id % 50 = 0, 30000, 0) AS ts", "timestamp '2026-11-01' AS kafka_ts")
+    want, latest = [], None
+    for r in sorted(pages.collect(), key=lambda r: (r.kafka_partition, r.kafka_offset)):
+        if latest is not None and r.ts - r.ts % 10_000 + 10_000 <= latest - 2_000:
+            want.append((r.kafka_partition, r.kafka_offset, latest - 2_000))
+        latest = r.ts if latest is None else max(latest, r.ts)
+    got = logs.late_page_records(pages).select("kafka_partition", "kafka_offset", "watermark").collect()
+    assert want and sorted(map(tuple, got)) == want

@@ -3,7 +3,7 @@
 import pytest
 
 from tillstream import jobs
-from tillstream.plans import reports_sql
+from tillstream.plans import reports, reports_sql
 
 from .support import compare, duck
 
@@ -20,3 +20,10 @@ NAMES = ["daily_traffic_by_channel", "conversion_funnel_daily", "province_gmv_da
 def test_matches_reference(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
     compare(getattr(jobs, name)(spark, source), duck(source), getattr(reports_sql, name.upper() + "_SQL"))
+
+
+def test_estimated_devices_are_close(spark):
+    pages = spark.range(200_000).selectExpr("0L AS ts", "IF(id < 10, 'b', 'a') AS ch", "string(id % 60000) AS mid").union(
+        spark.sql("SELECT 0L, 'c', '' UNION ALL SELECT 0L, 'd', NULL"))
+    got = {r["ch"]: r["devices"] for r in reports.daily_active_devices_approx(pages).collect()}
+    assert abs(got.pop("a") / 60_000 - 1) < 0.02 and got == {"b": 10, "c": 1, "d": 0}

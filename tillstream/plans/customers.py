@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import business_date_of_seconds
 from tillstream.functions.values import amount
 from tillstream.operators.ordered import visits
+from tillstream.session import stored
 
 MONEY = "decimal(38,2)"
 DAY_MS = 86_400_000
@@ -83,16 +84,29 @@ def user_value_scores(lifecycle: DataFrame, groups: int = 5) -> DataFrame:
         "user_id", "last_paid_date", "orders", "amount", *[score(name) for name in measures])
 
 
-def product_recommendations(details: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
+def _bought_together(bought: DataFrame, block: int) -> DataFrame:
+    """Pairs of products of one buyer, the smaller id first.
+
+    A buyer of more than ``block`` products has them dealt into blocks, each of which
+    meets all of the buyer's products under a key of its own.
+    """
+    long = bought.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).filter("blocks > 1")
+    dealt = bought.join(long, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    one = dealt.select("user_id", "sku_id", F.pmod(F.xxhash64("sku_id"), "blocks").alias("block"))
+    other = dealt.select("user_id", F.col("sku_id").alias("other_id"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return one.join(other, ["user_id", "block"]).filter(F.col("sku_id") < F.col("other_id"))
+
+
+def product_recommendations(details: DataFrame, k: int = 10, least_common: int = 2, block: int = 1_000) -> DataFrame:
     """Each buyer's ``k`` best products not yet ordered, by shared buyers.
 
     Two products are as similar as the share of their joint buyers who ordered
     both; fewer than ``least_common`` such buyers count as none.
     """
-    bought = details.select("user_id", "sku_id").dropna().distinct()
+    bought = stored(details.select("user_id", "sku_id").dropna().distinct(), "bought")
     buyers = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("buyers"))
-    other = bought.select("user_id", F.col("sku_id").alias("other_id"))
-    common = (bought.join(other, "user_id").filter(F.col("sku_id") < F.col("other_id"))
+    common = (_bought_together(bought, block)
               .groupBy("sku_id", "other_id").agg(F.count(F.lit(1)).alias("common"))
               .filter(F.col("common") >= least_common))
     sized = common.join(buyers, "sku_id").join(

@@ -21,6 +21,7 @@ from tillstream.operators.ordered import (
 )
 from tillstream.operators.records import flatten, keep_first_copy, parse_json
 from tillstream.functions.text import tokenize
+from tillstream.session import stored
 
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -190,16 +191,18 @@ def visit_summary(pages: DataFrame, within_ms: int = 15_000) -> DataFrame:
                       (F.col("_second").isNull() | (gap >= within_ms)).alias("is_bounce"))
 
 
-def late_page_records(pages_with_arrival: DataFrame, window_ms: int = 10_000, delay_ms: int = 2_000,
-                      slice_ms: int = 10_000) -> DataFrame:
+def late_page_records(pages_with_arrival: DataFrame, window_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
     """Page records a windowed stream with a bounded-disorder watermark would drop.
 
     The watermark before a record is the greatest ts among earlier arrivals
     minus ``delay_ms``; a record is late when its window has ended by then.
+    The arrival order is cut into ranges of about equal row counts, so a log
+    that lands all at once is shared out like one that trickles in.
     """
-    slice_col = F.floor(F.unix_millis("kafka_ts") / F.lit(slice_ms))
-    scanned = running_max_before(pages_with_arrival.select(*POSITION, "mid", "page_id", "ts", "kafka_ts"),
-                                 "ts", ARRIVAL, slice_col, "_max_before")
+    # Cutting ranges reads the rows twice, so they are written first.
+    arrivals = stored(pages_with_arrival.select(*POSITION, "mid", "page_id", "ts", "kafka_ts"), "arrivals")
+    ranges = stored(arrivals.repartitionByRange(*ARRIVAL).withColumn("_range", F.spark_partition_id()), "arrival-ranges")
+    scanned = running_max_before(ranges, "ts", ARRIVAL, F.col("_range"), "_max_before")
     wm = F.col("_max_before") - delay_ms
     window_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(window_ms)) + window_ms
     return (scanned.withColumn("watermark", wm).filter(window_end <= F.col("watermark"))

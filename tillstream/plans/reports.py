@@ -234,10 +234,15 @@ def cart_to_order_conversion(carts: DataFrame, details: DataFrame, within_s: int
     return agg.withColumn("rate", F.try_divide(F.col("converted").cast("double"), F.col("cart_adds")))
 
 
-def daily_active_devices_approx(pages: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ distinct devices per day and channel (relative error ``rsd``)."""
+def daily_active_devices_approx(pages: DataFrame, log2_buckets: int = 16) -> DataFrame:
+    """Distinct devices per day and channel by HyperLogLog sketches.
+
+    The standard error is about 1 / sqrt(buckets), 0.4% as set.  Devices are
+    hashed first, since a sketch passes over empty text.
+    """
+    device = F.when(F.col("mid").isNotNull(), F.xxhash64("mid"))
     return pages.groupBy(business_date("ts").alias("day"), "ch").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("devices"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(device, log2_buckets)).cast("double").alias("devices"))
 
 
 def order_amount_reconciliation(db: DataFrame) -> DataFrame:
