@@ -1,8 +1,8 @@
-"""Licence scan: header lines and whole licence files matched to templates, then inherited.
+"""Licence scan: headers and whole licence files matched to templates, then inherited.
 
-A header line names a licence, a copyright or terms of use.  Each different line,
-and each different licence file as a whole, is weighed once, however often it is
-repeated: its words form a sparse TF-IDF vector, which is joined by word to the
+A header line names a licence, a copyright or terms of use; the comment that begins a
+file counts as a whole too if it has such a line.  Each different line, comment and
+licence file is weighed once, however often it is repeated: its words form a sparse TF-IDF vector, which is joined by word to the
 vectors of the templates, short notices and full licence texts.  A file takes the
 licence of its most similar passage.  A file without one inherits from the licence
 file in the nearest directory above it, found by joining directories to their
@@ -22,6 +22,8 @@ from tillstream.session import stored
 LEAST_COSINE = 0.7
 HEADER = r"(?i)licen[cs]e|copyright|public domain|terms of use"
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)(?:[.-][^/]*)?$"
+COMMENT_LINE = r"^\s*(?:#|//|\*|--|;|%)"
+BLOCK_COMMENT = r"\A\s*/\*(?s:.*?)\*/"
 
 # Notices as projects print them, by SPDX name.
 NOTICES = (
@@ -39,6 +41,18 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released to the public domain under CC0 1.0."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+     in compliance with the License. You may obtain a copy of the License at
+     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+     distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+     either express or implied. See the License for the specific language governing permissions and limitations
+     under the License."""),
+    *[(f"GPL-{version}.0", f"""This program is free software; you can redistribute it and/or modify it under the terms
+     of the GNU General Public License as published by the Free Software Foundation; either version {version} of the
+     License, or (at your option) any later version. This program is distributed in the hope that it will be useful,
+     but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+     PURPOSE. See the GNU General Public License for more details. You should have received a copy of the GNU General
+     Public License along with this program.""") for version in (2, 3)],
 )
 
 
@@ -53,6 +67,16 @@ def _terms(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _opening_comment(text: Column) -> Column:
+    """The comment that begins a file, as an array of one text, or of none."""
+    lines = F.split(text, "\n")
+    marked = F.array_position(F.transform(lines, lambda x: x.rlike(COMMENT_LINE)), False).cast("int")
+    block = F.regexp_extract(text, BLOCK_COMMENT, 0)
+    comment = F.when(block != "", block).otherwise(F.array_join(
+        F.when(marked == 0, lines).otherwise(F.slice(lines, 1, F.greatest(marked - 1, F.lit(0)))), "\n"))
+    return F.filter(F.array(comment), lambda x: x.rlike(HEADER))
+
+
 def passage_licences(passages: DataFrame, templates: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """``key``, ``licence`` and ``cosine`` of every passage that is close to a template.
 
@@ -93,7 +117,7 @@ def scan(files: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit(""))
     found = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(HEADER)), F.trim))
     whole = F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE)
-    passages = F.concat(found, F.when(whole, F.array("text")).otherwise(F.array().cast("array<string>")))
+    passages = F.concat(found, _opening_comment(F.col("text")), F.when(whole, F.array("text")).otherwise(F.array().cast("array<string>")))
     headers = stored(files.filter(F.col("text").rlike(HEADER) | (whole & F.col("text").isNotNull()))
                      .select(path.alias("path"), F.explode(passages).alias("line"))
                      .select("path", F.md5("line").alias("key"), "line"), "headers")
