@@ -11,6 +11,8 @@ message that began them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,12 @@ def _hashes(lines: Column) -> Column:
 
 def replies(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``parent``, the turn answered, for messages that quote an earlier one."""
-    hashes = messages.select("conv_id", "turn", F.inline(let(_lines(F.col("text")), _hashes)))
-    origin = hashes.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
-    quoted = hashes.filter("level > 0").groupBy("conv_id", "hash", "turn").agg(F.min("level").alias("level"))
+    def hashes(wanted: Callable[[Column], Column]) -> DataFrame:
+        lines = F.filter(_lines(F.col("text")), lambda x: wanted(x["level"]))
+        return messages.select("conv_id", "turn", F.inline(let(lines, _hashes)))
+
+    origin = hashes(lambda level: level == 0).groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
+    quoted = hashes(lambda level: level > 0).groupBy("conv_id", "hash", "turn").agg(F.min("level").alias("level"))
     votes = quoted.join(origin, ["conv_id", "hash"]).filter("parent < turn").groupBy("conv_id", "turn", "level", "parent").agg(
         F.count("*").alias("n"))
     return votes.groupBy("conv_id", "turn").agg(
