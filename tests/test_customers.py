@@ -30,6 +30,14 @@ def test_long_product_lists_give_the_same_recommendations(spark):
     assert whole and whole == split
 
 
+def test_buyers_of_few_products_look_at_few_similar_ones(spark):
+    bought = spark.range(100).selectExpr("string(id) AS user_id", "'0' AS sku_id")
+    similar = spark.range(1, 501).selectExpr("'0' AS source", "string(id) AS target", "1 / id AS score", "2L AS popularity")
+    seen = customers._within_reach(bought, similar, k=10)
+    assert seen.count() == 100 * 10
+    assert {int(r.target) for r in seen.select("target").distinct().collect()} == set(range(1, 11))
+
+
 def test_equal_values_score_alike(spark):
     rows = [(str(u), day * 86_400, Decimal(10)) for u, day in enumerate([1, 1, 1, 1, 2, 2, 3, 4, 5, 5])]
     paid = spark.createDataFrame(rows, "user_id string, paid_ts bigint, order_amount decimal(16,2)")

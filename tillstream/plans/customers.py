@@ -2,7 +2,7 @@
 
 All three rank or match rows of a key without gathering the key in one task:
 time slices carry the last seen channel forward, value slices carry counts
-forward, and product pairs are counted by partial aggregation.
+forward, and product pairs are counted by blocks of products.
 """
 
 from __future__ import annotations
@@ -84,42 +84,60 @@ def user_value_scores(lifecycle: DataFrame, groups: int = 5) -> DataFrame:
         "user_id", "last_paid_date", "orders", "amount", *[score(name) for name in measures])
 
 
-def _bought_together(bought: DataFrame, block: int) -> DataFrame:
-    """Pairs of products of one buyer, the smaller id first.
+def _shared_buyers(bought: DataFrame, block: int) -> DataFrame:
+    """How many buyers two products share, each pair of products once.
 
-    A buyer of more than ``block`` products has them dealt into blocks, each of which
-    meets all of the buyer's products under a key of its own.
+    Products are dealt into blocks of about ``block``.  For two blocks, one task gets every
+    buyer's products in them and counts all their pairs, so lists of products move between
+    tasks and pairs don't.
     """
-    long = bought.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).filter("blocks > 1")
-    dealt = bought.join(long, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    one = dealt.select("user_id", "sku_id", F.pmod(F.xxhash64("sku_id"), "blocks").alias("block"))
-    other = dealt.select("user_id", F.col("sku_id").alias("other_id"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    return one.join(other, ["user_id", "block"]).filter(F.col("sku_id") < F.col("other_id"))
+    blocks = max(1, -(-bought.select("sku_id").distinct().count() // block))
+    lists = bought.groupBy("user_id", F.pmod(F.xxhash64("sku_id"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("sku_id", "buyers")).alias("products"))
+    others = lists.select("user_id", F.col("block").alias("other_block"), F.col("products").alias("others"))
+    met = lists.join(others, "user_id").filter(
+        "block < other_block OR (block = other_block AND size(products) > 1)").drop("user_id")
+    pairs = (met.repartition("block", "other_block")
+             .select("block", "other_block", "others", F.inline("products"))
+             .select("block", "other_block", "sku_id", "buyers", F.inline("others").alias("other_id", "other_buyers"))
+             .filter("block < other_block OR sku_id < other_id"))
+    return pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("common")).drop("block", "other_block")
+
+
+def _within_reach(bought: DataFrame, similar: DataFrame, k: int) -> DataFrame:
+    """The similar products among which each buyer's ``k`` best new ones are.
+
+    A buyer of n products looks at the first k + n - 1 products similar to each of them:
+    at most n - 1 of these are the buyer's own, and the others come before all later ones.
+    """
+    nearest = Window.partitionBy("source").orderBy(F.desc("score"), F.desc("popularity"), "target")
+    # The number of binary digits is a join key, so that a short look doesn't meet a long list.
+    placed = similar.withColumn("place", F.row_number().over(nearest)).withColumn("digits", F.length(F.bin("place")))
+    looks = bought.join(bought.groupBy("user_id").agg((F.count(F.lit(1)) + k - 1).alias("upto")), "user_id").select(
+        "user_id", F.col("sku_id").alias("source"), "upto",
+        F.explode(F.sequence(F.lit(1), F.length(F.bin("upto")))).alias("digits"))
+    return looks.join(placed, ["source", "digits"]).filter("place <= upto")
 
 
-def product_recommendations(details: DataFrame, k: int = 10, least_common: int = 2, block: int = 1_000) -> DataFrame:
+def product_recommendations(details: DataFrame, k: int = 10, least_common: int = 2, block: int = 250) -> DataFrame:
     """Each buyer's ``k`` best products not yet ordered, by shared buyers.
 
     Two products are as similar as the share of their joint buyers who ordered
     both; fewer than ``least_common`` such buyers count as none.
     """
-    bought = stored(details.select("user_id", "sku_id").dropna().distinct(), "bought")
-    buyers = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("buyers"))
-    common = (_bought_together(bought, block)
-              .groupBy("sku_id", "other_id").agg(F.count(F.lit(1)).alias("common"))
-              .filter(F.col("common") >= least_common))
-    sized = common.join(buyers, "sku_id").join(
-        buyers.select(F.col("sku_id").alias("other_id"), F.col("buyers").alias("other_buyers")), "other_id")
+    every = stored(details.select("user_id", "sku_id").dropna().distinct(), "bought")
+    buyers = every.groupBy("sku_id").agg(F.count(F.lit(1)).alias("buyers")).filter(F.col("buyers") >= least_common)
+    bought = stored(every.join(buyers, "sku_id"), "bought-by-several")
+    common = _shared_buyers(bought, block).filter(F.col("common") >= least_common)
     score = F.col("common") / (F.col("buyers") + F.col("other_buyers") - F.col("common"))
 
     def way(source: str, target: str, popularity: str) -> Column:
         return F.struct(F.col(source).alias("source"), F.col(target).alias("target"),
                         score.alias("score"), F.col(popularity).alias("popularity"))
 
-    similar = sized.select(F.inline(F.array(way("sku_id", "other_id", "other_buyers"),
-                                            way("other_id", "sku_id", "buyers"))))
-    candidates = (bought.join(similar, bought["sku_id"] == similar["source"])
+    similar = common.select(F.inline(F.array(way("sku_id", "other_id", "other_buyers"),
+                                             way("other_id", "sku_id", "buyers"))))
+    candidates = (_within_reach(bought, similar, k)
                   .groupBy("user_id", F.col("target").alias("sku_id"))
                   .agg(F.max("score").alias("score"), F.max("popularity").alias("popularity"))
                   .join(bought, ["user_id", "sku_id"], "left_anti"))
