@@ -9,6 +9,7 @@ from tillstream import jobs
 from tillstream.plans import dims
 from tillstream.sources.tables import Tables
 from tillstream.streaming import live
+from tillstream.streaming.state import near
 from tillstream.streaming.warehouse import LiveWarehouse
 
 from .support import assert_same_rows, rows_of_spark
@@ -86,3 +87,18 @@ def test_every_sink_has_a_table_of_its_name(spark, data_root_sample, tmp_path):
         "sink_table").collect()}
     assert sinks and sinks <= {p.name for p in tmp_path.iterdir()}
     assert tables.read(spark).count() == 0
+
+
+def test_columns_that_are_not_read_are_not_moved(spark, data_root_sample, tmp_path):
+    t = Tables(spark, data_root_sample)
+    keeper = live.LogSummaries(spark, str(tmp_path), t.app_log.schema, t.segment_dict)
+    devices = spark.createDataFrame([("m1",), (None,)], "mid string")
+    plan = keeper._kept([live.dt.date(2026, 11, 1)], 1, devices).select("mid", "ts")._jdf.queryExecution().optimizedPlan()
+    steps = [line for line in plan.toString().splitlines() if "Relation" not in line]  # all but the table itself
+    assert any("Aggregate" in line for line in steps) and not any("displays" in line for line in steps)
+
+
+def test_near_rows_hold_all_that_match(spark):
+    rows = spark.range(1_000).selectExpr("if(id = 7, null, string(id)) AS k")
+    found = {r.k for r in near(rows, rows.filter("k IS NULL OR k < '3'")).collect()}
+    assert {None, "0", "1", "299"} <= found and len(found) < 500

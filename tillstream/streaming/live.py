@@ -29,10 +29,11 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructType, Tim
 
 from tillstream.functions.time import business_date, local_text_to_millis
 from tillstream.operators.ordered import first_per_key
+from tillstream.operators.records import parse_json
 from tillstream.plans import facts, logs, summaries
 from tillstream.plans.warehouse import in_parallel
 from tillstream.session import stored
-from tillstream.streaming.state import StateTable, day_of, days_in, touching
+from tillstream.streaming.state import StateTable, day_of, days_in, near, touching
 
 COUNT, MONEY = LongType(), DecimalType(38, 2)
 # Each summary's keys beside the window, and its measures.
@@ -58,6 +59,8 @@ CHANGE_SUMMARIES = {
          "category3_id", "category3_name", "user_id"], {"refund_count": COUNT}),
 }
 SUMMARIES = LOG_SUMMARIES | CHANGE_SUMMARIES
+# Parts of a page record that no summary reads.
+UNREAD = ["uid", "os", "md", "ba"]
 ORDER_TABLES = ["order_info", "order_detail", "order_detail_activity", "order_detail_coupon", "payment_info",
                 "order_refund_info"]
 DAY = dt.timedelta(days=1)
@@ -131,15 +134,23 @@ class LogSummaries:
 
     @staticmethod
     def _dated(log: DataFrame) -> DataFrame:
-        return logs.records(log, {"digest": F.sha2("value", 256)}).withColumn("day", day_of("ts"))
+        """All records of a log with the digest of their text, copies included."""
+        parsed = parse_json(log).filter("is_record").withColumn("digest", F.unhex(F.sha2("value", 256)))
+        return logs.flatten_records(parsed, ["digest"]).withColumn("day", day_of("ts"))
 
-    def _kept(self, days: Sequence[dt.date], before: int, touched: DataFrame) -> DataFrame:
-        """The first copy of each stored record of some devices or users."""
-        rows = touching(self.records.rows(days, before), touched).select(*self.records.columns)
-        return first_per_key(rows, ["digest"], logs.ARRIVAL)
+    def _first_copies(self, rows: DataFrame) -> DataFrame:
+        """One row per digest.  Copies are equal but for their arrival, and columns that nobody reads aren't moved."""
+        rest = [c for c in self.records.columns if c not in ("digest", *logs.ARRIVAL)]
+        picked = rows.groupBy("digest").agg(
+            F.min(F.struct(*logs.ARRIVAL)).alias("_first"), *[F.first(c).alias(c) for c in rest])
+        return picked.select("digest", *[F.col(f"_first.{c}").alias(c) for c in logs.ARRIVAL], *rest)
+
+    def _kept(self, days: Sequence[dt.date], before: int, touched: DataFrame, where: str = "true") -> DataFrame:
+        """The first copy of each stored record near some devices or users."""
+        return self._first_copies(near(self.records.rows(days, before), touched).filter(where))
 
     def update(self, log: DataFrame, batch: int) -> None:
-        self.records.write(self._dated(log), batch)
+        self.records.write(self._dated(log), batch, gather=False)
         fresh = self.records.rows().filter(F.col("batch") == batch)
         # An entry page is judged by what follows within 15 seconds, maybe past midnight.
         days = days_in(fresh, F.col("day"), day_of(F.col("ts") - 15_000))
@@ -159,7 +170,8 @@ class LogSummaries:
             F.count_distinct("first_visit_date").alias("n")).filter("n > 1").select("mid")
         days = sorted({*days, *days_in(touching(known, moved), F.col("day"))})
 
-        logins = logs.user_login_detail(logs.page_rows(self._kept(days, batch + 1, users)))
+        logins = logs.user_login_detail(logs.page_rows(
+            self._kept(days, batch + 1, users, "start IS NULL AND uid IS NOT NULL")))
         self.logins.write(logins.withColumn("day", F.col("login_date")), batch)
 
         pages = _both(*[self._pages(days, batch + i, devices, states[i]) for i in (0, 1)], "touched-pages")
@@ -171,7 +183,8 @@ class LogSummaries:
 
     def _pages(self, days: Sequence[dt.date], before: int, devices: DataFrame, state: DataFrame) -> DataFrame:
         """The touched devices' pages of some days, from the batches before one, with their bounces."""
-        kept = self._kept(sorted({*days, *[d + DAY for d in days]}), before, devices)
+        kept = self._kept(sorted({*days, *[d + DAY for d in days]}), before, devices, "start IS NULL").withColumns(
+            {c: F.lit(None).cast("string") for c in UNREAD})
         pages = logs.pages_with_bounces(logs.page_rows(logs.repaired_records(kept, state)))
         return pages.filter(day_of("ts").isin(list(days)))
 
@@ -186,17 +199,23 @@ class LogSummaries:
 
     def _quarantine(self, log: DataFrame, fresh: DataFrame, days: Sequence[dt.date], batch: int) -> None:
         """Keep malformed values and re-sent copies apart; a copy is known by its text, whenever it comes."""
-        stored = first_per_key(touching(self.records.rows(days, batch + 1), fresh.select("digest")).select(
-            "digest", *logs.ARRIVAL), ["digest"], logs.ARRIVAL)
+        arrival = F.struct(*logs.ARRIVAL)
+        firsts = near(self.records.rows(days, batch + 1), fresh.select("digest")).groupBy("digest").agg(
+            F.min(arrival).alias("first"), F.min(F.when(F.col("batch") < batch, arrival)).alias("earlier"))
+        rest = log.select(*logs.ARRIVAL).join(firsts.select("first.*").drop("kafka_ts"), logs.POSITION, "left_anti")
         # An earlier copy may come later; it takes the place of the one that was kept.
-        replaced = touching(self.records.rows(days, batch), fresh.select("digest")).select(
-            *logs.POSITION, F.lit("repeat").alias("reason"), F.lit(None).cast("string").alias("value"), "kafka_ts")
-        found = logs.log_dirty_records(log, stored).unionByName(replaced.join(stored, logs.POSITION, "left_anti"))
-        self.dirty.write(found.withColumn("day", day_of(F.unix_millis("kafka_ts"))), batch)
+        replaced = firsts.filter("earlier <> first").select("earlier.*")
+        # Few rows, so their texts are picked from the log without moving it.
+        found = stored(rest.withColumn("replaced", F.lit(False)).unionByName(
+            replaced.withColumn("replaced", F.lit(True))), "dirty")
+        dirty = logs.with_reason(log.join(found.filter("NOT replaced").select(*logs.POSITION), logs.POSITION, "left_semi"))
+        dirty = dirty.unionByName(found.filter("replaced").select(
+            *logs.POSITION, F.lit("repeat").alias("reason"), F.lit(None).cast("string").alias("value"), "kafka_ts"))
+        self.dirty.write(dirty.withColumn("day", day_of(F.unix_millis("kafka_ts"))), batch)
 
     def details(self) -> dict[str, DataFrame]:
         """The log's detail tables as they stand: start, page, action, display and error rows."""
-        recs = first_per_key(self.records.rows().select(*self.records.columns), ["digest"], logs.ARRIVAL)
+        recs = self._first_copies(self.records.rows())
         return logs.split_outputs(logs.repaired_records(recs, logs.device_first_visit(self.devices.read())))
 
 
@@ -230,7 +249,7 @@ class OrderSummaries:
         return {name: df.withColumn("day", day_of(F.col("od_ts") * 1000)) for name, df in found.items()}
 
     def update(self, changes: DataFrame, batch: int) -> None:
-        self.changes.write(changes.withColumn("day", day_of(F.col("ts") * 1000)), batch)
+        self.changes.write(changes.withColumn("day", day_of(F.col("ts") * 1000)), batch, gather=False)
         fresh = self.changes.rows().filter(F.col("batch") == batch)
         # Order rows belong together when at most 905 seconds lie between them.
         band = facts.ORDER_BAND_S
@@ -248,7 +267,7 @@ class OrderSummaries:
         sides = []
         for before in (batch, batch + 1):
             rows = self.changes.rows(around, before).filter(F.col("table").isin(ORDER_TABLES)).withColumn("order", _order())
-            sides.append(touching(rows, orders).select(*self._columns))
+            sides.append(near(rows, orders).select(*self._columns))
         sides = _both(*sides, "touched-orders")
         lines = [{name: df.filter(F.col("day").isin(days)) for name, df in self._lines(side).items()} for side in sides]
         wanted = {"order_user_window", "payment_user_window"} & {*self._names}
@@ -273,7 +292,8 @@ class OrderSummaries:
     def _revise_days(self, table: StateTable, found: DataFrame, event: str, days: Sequence[dt.date], users: DataFrame,
                      batch: int) -> None:
         """Store users' first events of some days; a day without an event any more keeps none."""
-        gone = table.read(days, batch, users).withColumn(event, F.lit(None).cast(table.rows().schema[event].dataType))
+        none = F.lit(None).cast(table.rows().schema[event].dataType)
+        gone = touching(table.read(days, batch, users), users).withColumn(event, none)
         table.write(found.unionByName(gone).groupBy(*table.keys).agg(F.max(event).alias(event)), batch)
 
     def _summaries(self, days: Sequence[dt.date], before: int, fresh: DataFrame, users: DataFrame, orders: DataFrame,
@@ -282,7 +302,7 @@ class OrderSummaries:
         def of_users(table: str, column: str) -> DataFrame:
             def keyed(df: DataFrame) -> DataFrame:
                 return df.filter(F.col("table") == table).withColumn("user", F.col("data")[column])
-            return touching(keyed(self.changes.rows(days, before)), keyed(fresh).select("user")).select(*self._columns)
+            return near(keyed(self.changes.rows(days, before)), keyed(fresh).select("user")).select(*self._columns)
 
         return {
             "user_register_window": lambda: summaries.user_register_window(

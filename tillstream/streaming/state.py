@@ -22,6 +22,7 @@ from tillstream.operators.ordered import latest_per_key
 
 VERSION = ["batch", "attempt"]
 UNDATED = dt.date(1970, 1, 1)
+BUCKETS = 1 << 14
 
 
 def day_of(ts_ms: Column | str) -> Column:
@@ -43,6 +44,17 @@ def touching(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(side, same, "left_semi")
 
 
+def near(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose values of ``keys``' columns may occur there: all of ``touching`` and some others.
+
+    Values are compared by hash buckets, whose list is small enough for every task, so the rows
+    stay where they are.  For comparing two states of a table, in which the others are equal.
+    """
+    bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(BUCKETS))
+    found = keys.select(bucket.alias("_bucket")).distinct()
+    return df.join(F.broadcast(found), bucket == F.col("_bucket"), "left_semi")
+
+
 class StateTable:
     """Keyed rows by business day; ``schema`` must hold a ``day`` column."""
 
@@ -56,10 +68,14 @@ class StateTable:
     def _write(self, df: DataFrame, mode: str) -> None:
         df.write.mode(mode).partitionBy("day").parquet(self.path)
 
-    def write(self, df: DataFrame, batch: int) -> None:
-        """Add the rows that a batch changes; they replace those of earlier batches."""
+    def write(self, df: DataFrame, batch: int, gather: bool = True) -> None:
+        """Add the rows that a batch changes; they replace those of earlier batches.
+
+        ``gather`` brings each day's rows together first, for fewer files; rows that come
+        straight from a topic's files are few files anyway.
+        """
         tagged = df.select(*self.columns).withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-        self._write(tagged.hint("rebalance", F.col("day")), "append")
+        self._write(tagged.hint("rebalance", F.col("day")) if gather else tagged, "append")
 
     def rows(self, days: Sequence[dt.date] | None = None, before: int | None = None) -> DataFrame:
         """All rows written for some days, replaced ones included."""
@@ -70,8 +86,8 @@ class StateTable:
 
     def read(self, days: Sequence[dt.date] | None = None, before: int | None = None,
              touched: DataFrame | None = None) -> DataFrame:
-        """The newest row per key, of some days and (``touched``) some values of key columns only."""
+        """The newest row per key, of some days and (``touched``) near some values of key columns only."""
         df = self.rows(days, before)
         if touched is not None:
-            df = touching(df, touched)
+            df = near(df, touched)
         return latest_per_key(df, self.keys, VERSION).select(*self.columns)
